@@ -2,12 +2,17 @@
 
 Counters never expire, so their state is one row per ``(app_id, key)`` —
 bounded by applications times tags, not by events. Removing redelivered
-copies needs per-event state; it is kept only for a bounded time by
-``dropDuplicatesWithinWatermark`` on the arrival-time column: a copy that
-shows up within the delay is dropped by the state, and one that shows up
-later is already behind the watermark and dropped as late. Because arrival
-time only grows as events are stored, an original event is never behind the
-watermark, however long after its task finished it arrives.
+copies needs per-event state keyed by ``(app_id, task_id)``:
+
+* by default (``dedup_delay=None``) the keys are kept for good, which is
+  exact whatever order events arrive in; the state grows with the number of
+  events, so large deployments should use the RocksDB state store;
+* with ``dedup_delay`` set, ``dropDuplicatesWithinWatermark`` on the arrival
+  time keeps each key only that long. A copy arriving within the delay is
+  dropped by the state and a later one is behind the watermark and dropped as
+  late. This is exact only when the source delivers events in arrival order
+  (give or take the delay): an original that is further behind is dropped
+  too.
 
 Updated counters are written by ``foreachBatch`` into one folder per
 micro-batch (``batch_id=<n>``), overwritten if the batch is replayed after a
@@ -27,9 +32,18 @@ from pyspark.sql.streaming import StreamingQuery
 from sparktally.operators.counters import METRICS_SCHEMA, app_elapsed, counter_columns, fold_counters
 from sparktally.sources.eventlog import task_end_events
 
-# How long a redelivered copy may trail its original (by arrival time) and
-# still be recognised by state rather than by the watermark.
-DEFAULT_DEDUP_DELAY = "3 days"
+
+
+def _drop_copies(events: DataFrame, time_column: str, dedup_delay: str | None) -> DataFrame:
+    """One row per ``(app_id, task_id)`` across micro-batches (see the module notes)."""
+    if dedup_delay is None:
+        return events.dropDuplicates(["app_id", "task_id"])
+    # Watermarks need a zoned timestamp; stored times may have no zone.
+    return (
+        events.withColumn("_arrival", F.col(time_column).cast("timestamp"))
+        .withWatermark("_arrival", dedup_delay)
+        .dropDuplicatesWithinWatermark(["app_id", "task_id"])
+    )
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -64,7 +78,7 @@ def running_task_counters(
     schema: T.StructType,
     checkpoint_path: str,
     output_path: str,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    dedup_delay: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
     source_options: Mapping[str, str] | None = None,
@@ -75,15 +89,8 @@ def running_task_counters(
     collectors add to. Progress and state live under ``checkpoint_path``; a
     restart with the same checkpoint neither loses nor recounts events.
     """
-    events = (
-        spark.readStream.schema(schema)
-        .options(**dict(source_options or {}))
-        .parquet(source_path)
-        # Watermarks need a zoned timestamp; the stored arrival time has no zone.
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicatesWithinWatermark(["app_id", "task_id"])
-    )
+    raw = spark.readStream.schema(schema).options(**dict(source_options or {})).parquet(source_path)
+    events = _drop_copies(raw, "received_at", dedup_delay)
     totals = fold_counters(counter_columns(events))
     writer = (
         totals.writeStream.outputMode("update")
@@ -126,7 +133,7 @@ def running_eventlog_counters(
     logs_path: str,
     checkpoint_path: str,
     output_path: str,
-    dedup_delay: str = "1 hour",
+    dedup_delay: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -134,9 +141,9 @@ def running_eventlog_counters(
     """Start a stream over finished event-log files, keeping counters per application.
 
     Every file under ``logs_path`` (searched recursively) is read once. A
-    repeated task-end line is recognised by ``(app_id, task_id)`` within
-    ``dedup_delay`` of the file's landing time, which covers a copy that
-    spills into the next rolled file of the same log.
+    repeated task-end line, also one that spills into the next rolled file of
+    the same log, is recognised by ``(app_id, task_id)``; with
+    ``dedup_delay`` the keys are kept only that long after the file landed.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -146,11 +153,7 @@ def running_eventlog_counters(
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed"),
     )
-    events = (
-        task_end_events(lines, extra_columns=("landed",))
-        .withWatermark("landed", dedup_delay)
-        .dropDuplicatesWithinWatermark(["app_id", "task_id"])
-    )
+    events = _drop_copies(task_end_events(lines, extra_columns=("landed",)), "landed", dedup_delay)
     totals = fold_counters(counter_columns(events))
     writer = (
         totals.writeStream.outputMode("update")

@@ -71,7 +71,10 @@ class Family:
 
 
 def _reason_is(outcome: str) -> Callable[[], Column]:
-    return lambda: task_outcome(F.col("reason")) == outcome
+    """Events of one outcome, stated on ``reason`` itself so Parquet can skip row groups."""
+    if outcome == TASK_FAILED_REASON:
+        return lambda: F.col("reason").isNotNull() & ~F.col("reason").isin(SUCCESS, EXCEPTION_FAILURE)
+    return lambda: F.col("reason") == outcome
 
 
 def _not_null(column: str) -> Callable[[], Column]:

@@ -54,7 +54,7 @@ def eventlog_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(bad.schema).parquet(path)
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results in SQL ----------------------------------------------------------------
 
 _VALID = "json_valid(line) AND left(ltrim(line), 1) = '{'"
 _APP_ID = "regexp_extract(file_path, 'eventlog_v2_([^/]+)', 1)"

@@ -37,7 +37,7 @@ def approx_run_elapsed_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return history.approx_run_elapsed_quantiles(_history(spark, tables_dir))
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results in SQL ----------------------------------------------------------------
 
 _LATEST_FIRST = "row_number() OVER (PARTITION BY job ORDER BY started_at DESC, run_id DESC)"
 

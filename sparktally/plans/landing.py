@@ -81,7 +81,7 @@ def preview_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return show_preview(read_table(spark, tables_dir, "run_history"), ["run_id"])
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results in SQL ----------------------------------------------------------------
 
 PATH_SOURCE_SQL = "SELECT * FROM run_history"
 

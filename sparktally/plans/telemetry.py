@@ -178,7 +178,7 @@ def approx_bytes_read_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.approx_bytes_read_quantiles(_events(spark, tables_dir))
 
 
-# Reference SQL ----------------------------------------------------------------
+# The same results in SQL ----------------------------------------------------------------
 
 # Tag rules in SQL: host tag, text tag, and the message naming an exception.
 _HOST_TAG = "left(coalesce(split_part(host, '.', 1), ''), 30)"

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over Parquet tables and compare with a DataFrame."""
+"""Run SQL statements in DuckDB over Parquet tables and compare with a DataFrame."""
 
 from __future__ import annotations
 

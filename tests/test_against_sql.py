@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL run in DuckDB, on regular and odd tables."""
+"""Each job equals its SQL statement run in DuckDB, on regular and odd tables."""
 
 import pytest
 

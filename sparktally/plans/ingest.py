@@ -294,3 +294,10 @@ def count_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, "landing_records", f"{tables_dir.rstrip('/')}/landing_records.parquet", target
     )
     return spark.createDataFrame([(report.records,)], "records bigint")
+
+
+# The same results in SQL ------------------------------------------------------
+
+INGEST_ROUNDTRIP_SQL = "SELECT * FROM landing_records"
+
+COUNT_RECORDS_SQL = "SELECT CAST(count(*) AS BIGINT) AS records FROM landing_records"

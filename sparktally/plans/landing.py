@@ -90,3 +90,43 @@ SELECT app_id AS id, app_name AS name, user_name AS owner, driver_host AS driver
        start_ms AS started, end_ms AS ended
 FROM app_runs
 """
+
+# A payload is one JSON object; a field of the wrong type makes the whole text
+# corrupt but leaves the other fields' values in place.
+_IS_OBJECT = (
+    "(json_valid(payload) AND left(ltrim(payload), 1) = '{' AND right(rtrim(payload), 1) = '}')"
+)
+_K_OK = "coalesce(json_type(payload, '$.k'), 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')"
+_V_OK = "coalesce(json_type(payload, '$.v'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
+
+_PARSED_PAYLOADS = f"""
+SELECT *,
+       CASE WHEN is_object AND {_K_OK} THEN CAST(json_extract(payload, '$.k') AS BIGINT) END AS k,
+       CASE WHEN is_object THEN json_extract_string(payload, '$.src') END AS src,
+       CASE WHEN is_object AND {_V_OK} THEN CAST(json_extract(payload, '$.v') AS DOUBLE) END AS v,
+       CASE WHEN payload IS NULL OR (is_object AND {_K_OK} AND {_V_OK}) THEN NULL ELSE payload END
+         AS corrupt_record
+FROM (SELECT *, coalesce({_IS_OBJECT}, false) AS is_object FROM landing_records)
+"""
+
+JSON_SOURCE_SQL = f"SELECT record_id, k, src, v, corrupt_record FROM ({_PARSED_PAYLOADS})"
+
+LANDING_MALFORMED_PAYLOADS_SQL = f"""
+SELECT record_id, payload, received_at FROM ({_PARSED_PAYLOADS})
+WHERE payload IS NOT NULL AND corrupt_record IS NOT NULL
+"""
+
+
+def _preview_cell(column: str) -> str:
+    text = f"CAST({column} AS VARCHAR)"
+    return f"CASE WHEN length({text}) > 20 THEN left({text}, 17) || '...' ELSE {text} END AS {column}"
+
+
+PREVIEW_SINK_SQL = (
+    "SELECT "
+    + ", ".join(
+        _preview_cell(c)
+        for c in ["run_id", "job", "status", "records", "elapsed_ms", "error", "started_at", "driver_host"]
+    )
+    + " FROM (SELECT * FROM run_history ORDER BY run_id LIMIT 20)"
+)

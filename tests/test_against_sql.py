@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparktally.plans import eventlogs, history, landing, telemetry
+from sparktally.plans import eventlogs, history, ingest, landing, telemetry
 from tests.conftest import tables
 from tests.oracle import assert_same_rows, connect
 
@@ -47,6 +47,10 @@ CASES = [
     (history.run_error_tags, history.RUN_ERROR_TAGS_SQL),
     (landing.path_source, landing.PATH_SOURCE_SQL),
     (landing.apply_schema, landing.APPLY_SCHEMA_SQL),
+    (landing.json_source, landing.JSON_SOURCE_SQL),
+    (landing.landing_malformed_payloads, landing.LANDING_MALFORMED_PAYLOADS_SQL),
+    (landing.preview_sink, landing.PREVIEW_SINK_SQL),
+    (ingest.count_records_job, ingest.COUNT_RECORDS_SQL),
 ]
 
 

@@ -7,8 +7,8 @@ four I/O sums per host tag. Each of the nine families is defined once in
 :func:`family_counters` folds a single one.
 
 Plan shape (batch): scan with ``reason IS NOT NULL`` pushed to Parquet, a
-narrow projection of tags, one shuffle on ``(app_id, task_id)`` that drops
-redelivered copies, ``inline`` of the increments, a map-side partial sum and a
+narrow projection of tags, one hash-aggregate shuffle of the narrow rows that
+drops redelivered copies, ``inline`` of the increments, a map-side partial sum and a
 small final shuffle on ``(app_id, key)``. A hot host or application only adds
 rows to the partial sums, never to one task.
 """
@@ -141,11 +141,12 @@ def counter_columns(task_events: DataFrame) -> DataFrame:
 def distinct_counter_columns(task_events: DataFrame, keep: Column | None = None) -> DataFrame:
     """:func:`counter_columns` with one row per ``(app_id, task_id)``.
 
-    Rows sharing ``(app_id, task_id)`` are redelivered copies of one event, so
-    keeping any one of them keeps the event once.
+    Rows sharing ``(app_id, task_id)`` are identical, redelivered copies, so
+    distinct narrow rows are distinct events; this plans as a hash aggregate
+    (see :mod:`sparktally.operators.events`).
     """
     events = task_events if keep is None else task_events.where(keep)
-    return counter_columns(events).dropDuplicates(["app_id", "task_id"])
+    return counter_columns(events).distinct()
 
 
 def fold_counters(columns: DataFrame, families: tuple[Family, ...] = FAMILIES) -> DataFrame:

@@ -1,10 +1,13 @@
 """Per-event views of task-end events: validity, outcome and tags.
 
-Rows of ``task_events`` that share ``(app_id, task_id)`` are redelivered
-copies of one event, so de-duplication keys on that pair. Every function
-projects the columns it needs *before* the de-duplicating shuffle, so only
-narrow rows cross the network, and filters are placed before it so Parquet
-can skip them at the scan.
+Rows of ``task_events`` that share ``(app_id, task_id)`` are redelivered,
+identical copies of one event. Every function projects the columns it needs
+and then keeps distinct rows: with the key among the columns, that is one row
+per event. ``distinct`` has grouping keys only and no aggregate buffers, so
+Spark plans it as a hash aggregate with a map-side partial step; keeping the
+first row per key instead (``dropDuplicates``) would need text buffers and
+fall back to sorting both sides of the shuffle. Filters come before the
+shuffle so Parquet can skip data at the scan.
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ EVENT_KEY = ["app_id", "task_id"]
 
 
 def distinct_events(task_events: DataFrame) -> DataFrame:
-    """One row per event, dropping redelivered copies."""
-    return task_events.dropDuplicates(EVENT_KEY)
+    """One row per event, dropping redelivered copies (identical rows once)."""
+    return task_events.distinct()
 
 
 def valid_task_events(task_events: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def task_outcomes(task_events: DataFrame) -> DataFrame:
     return (
         task_events.where(F.col("reason").isNotNull())
         .select("app_id", "task_id", "reason", task_outcome(F.col("reason")).alias("outcome"))
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
     )
 
 
@@ -48,7 +51,7 @@ def host_tags(task_events: DataFrame) -> DataFrame:
     """``app_id, task_id, host, host_tag`` for every distinct event, whatever its reason."""
     return task_events.select(
         "app_id", "task_id", "host", host_tag(F.col("host")).alias("host_tag")
-    ).dropDuplicates(EVENT_KEY)
+    ).distinct()
 
 
 def failure_messages(task_events: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def failure_messages(task_events: DataFrame) -> DataFrame:
     return (
         task_events.where(F.col("reason") == EXCEPTION_FAILURE)
         .select("app_id", "task_id", msg.alias("failure_message"), metric_tag(msg).alias("message_tag"))
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
     )
 
 
@@ -68,7 +71,7 @@ def error_tags(task_events: DataFrame) -> DataFrame:
             F.col("reason").isNotNull() & ~F.col("reason").isin(SUCCESS, EXCEPTION_FAILURE)
         )
         .select("app_id", "task_id", "reason", "error_string", error_tag().alias("error_tag"))
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
     )
 
 
@@ -79,7 +82,7 @@ def events_without_reason(task_events: DataFrame) -> DataFrame:
     """
     return (
         task_events.select("app_id", "task_id", F.col("reason").isNull().alias("missing"))
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
         .groupBy("app_id")
         .agg(
             F.count(F.when(F.col("missing"), F.lit(1))).alias("dropped"),
@@ -110,7 +113,7 @@ def orphan_task_events(task_events: DataFrame, app_runs: DataFrame) -> DataFrame
     """
     per_app = (
         task_events.select("app_id", "task_id", "launch_time")
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
         .groupBy("app_id")
         .agg(F.count(F.lit(1)).alias("events"), F.min("launch_time").alias("first_launch"))
     )

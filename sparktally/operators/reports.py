@@ -38,7 +38,7 @@ def _valid(task_events: DataFrame, *columns) -> DataFrame:
     return (
         task_events.where(F.col("reason").isNotNull())
         .select(*EVENT_KEY, *columns)
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
     )
 
 
@@ -79,7 +79,7 @@ def _exception_messages(task_events: DataFrame) -> DataFrame:
     return (
         task_events.where(F.col("reason") == EXCEPTION_FAILURE)
         .select(*EVENT_KEY, F.coalesce(failure_message(), F.lit("")).alias("message"))
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
     )
 
 
@@ -170,7 +170,7 @@ def host_tag_collisions(task_events: DataFrame) -> DataFrame:
     return (
         task_events.where(F.col("host").isNotNull())
         .select(*EVENT_KEY, "host")
-        .dropDuplicates(EVENT_KEY)
+        .distinct()
         .groupBy(host_tag(F.col("host")).alias("host_tag"))
         .agg(
             F.countDistinct("host").alias("hosts"),

@@ -229,8 +229,12 @@ def task_end_events(
 
 
 def task_event_source(lines: DataFrame, path_column: str = "file_path", line_column: str = "line") -> DataFrame:
-    """One flat task-end row per ``(app_id, task_id)``; repeated lines count once."""
-    return task_end_events(lines, path_column, line_column).dropDuplicates(["app_id", "task_id"])
+    """One flat task-end row per ``(app_id, task_id)``; repeated lines count once.
+
+    A repeated line parses to an identical row, so distinct rows (a hash
+    aggregate) remove the repeats.
+    """
+    return task_end_events(lines, path_column, line_column).distinct()
 
 
 def app_run_source(lines: DataFrame, path_column: str = "file_path", line_column: str = "line") -> DataFrame:

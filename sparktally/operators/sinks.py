@@ -56,6 +56,15 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
     )
 
 
+def metric_sink(path: str) -> Sink:
+    """A sink publishing ``app_id, key, value`` metrics to a folder (see :func:`write_metrics`)."""
+
+    def write(metrics: DataFrame) -> None:
+        write_metrics(metrics, path)
+
+    return write
+
+
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Read a metrics folder back with ``app_id`` typed as text, in column order."""
     return spark.read.schema(METRICS_SCHEMA).parquet(path).select("app_id", "key", "value")

@@ -17,6 +17,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,11 +177,10 @@ def next_run_id(spark: SparkSession, history_path: str) -> int:
     """
     try:
         top = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).agg(F.max("run_id")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            top = None
-        else:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
+        top = None
     return int(top or 0) + 1
 
 

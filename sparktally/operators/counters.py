@@ -8,14 +8,14 @@ four I/O sums per host tag. Each of the nine families is defined once in
 
 Plan shape (batch): scan with ``reason IS NOT NULL`` pushed to Parquet, a
 narrow projection of tags, one hash-aggregate shuffle of the narrow rows that
-drops redelivered copies, ``inline`` of the increments, a map-side partial sum and a
-small final shuffle on ``(app_id, key)``. A hot host or application only adds
-rows to the partial sums, never to one task.
+drops redelivered copies, then one aggregation per application and tag
+(partial on the map side, a small final shuffle) that sums all families
+sharing that tag as columns; the nine keys are built from the summed rows.
+A hot host or application only adds rows to partial sums, never to one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,75 +45,49 @@ METRICS_SCHEMA = T.StructType(
 IO_COLUMNS = ("bytes_read", "records_read", "bytes_written", "records_written")
 
 
-def _count_when(outcome: str) -> Callable[[], Column]:
-    return lambda: F.when(F.col("outcome") == outcome, F.lit(1))
-
-
-def _value_of(column: str) -> Callable[[], Column]:
-    return lambda: F.col(column)
-
-
 @dataclass(frozen=True)
 class Family:
-    """One counter family: ``key = name + '.' + tag``, summed ``delta`` per key.
+    """One counter family: ``key = name + '.' + tag``, summed increments per key.
 
-    ``tag`` names a column of :func:`counter_columns`. ``delta`` builds the
-    increment of one event; a null increment means the event does not touch
-    this family. ``keep`` is a predicate on the raw event table that selects
-    the events able to contribute, applied before de-duplication so that
+    ``tag`` names a column of :func:`counter_columns`. A counting family has an
+    ``outcome`` and adds one per event of that outcome; an I/O family has a
+    ``value`` column and adds it where it is not null. ``keep`` selects the raw
+    events able to contribute, applied before de-duplication so that
     single-family jobs shuffle only those rows.
     """
 
     name: str
     tag: str
-    delta: Callable[[], Column]
-    keep: Callable[[], Column]
+    outcome: str | None = None
+    value: str | None = None
 
+    def delta(self, weight: Column) -> Column:
+        """Increment of one input row that stands for ``weight`` events (null: no increment)."""
+        if self.outcome is not None:
+            return F.when(F.col("outcome") == self.outcome, weight)
+        return F.col(self.value)
 
-def _reason_is(outcome: str) -> Callable[[], Column]:
-    """Events of one outcome, stated on ``reason`` itself so Parquet can skip row groups."""
-    if outcome == TASK_FAILED_REASON:
-        return lambda: F.col("reason").isNotNull() & ~F.col("reason").isin(SUCCESS, EXCEPTION_FAILURE)
-    return lambda: F.col("reason") == outcome
-
-
-def _not_null(column: str) -> Callable[[], Column]:
-    return lambda: F.col(column).isNotNull()
+    def keep(self) -> Column:
+        """Events able to touch this family, stated on raw columns so Parquet can skip data."""
+        reason = F.col("reason")
+        if self.outcome == TASK_FAILED_REASON:
+            return reason.isNotNull() & ~reason.isin(SUCCESS, EXCEPTION_FAILURE)
+        if self.outcome is not None:
+            return reason == self.outcome
+        return F.col(self.value).isNotNull()
 
 
 # The nine families, in the order an event contributes to them.
 FAMILIES: tuple[Family, ...] = (
-    Family("TaskStatus_Success", "host_tag", _count_when(SUCCESS), _reason_is(SUCCESS)),
-    Family(
-        "TaskStatus_ExceptionFailure",
-        "host_tag",
-        _count_when(EXCEPTION_FAILURE),
-        _reason_is(EXCEPTION_FAILURE),
-    ),
-    Family(
-        "TaskStatus_ExceptionFailureMsg",
-        "message_tag",
-        _count_when(EXCEPTION_FAILURE),
-        _reason_is(EXCEPTION_FAILURE),
-    ),
-    Family(
-        "TaskStatus_TaskFailedReason",
-        "host_tag",
-        _count_when(TASK_FAILED_REASON),
-        _reason_is(TASK_FAILED_REASON),
-    ),
-    Family(
-        "TaskStatus_TaskFailedReasonMsg",
-        "error_tag",
-        _count_when(TASK_FAILED_REASON),
-        _reason_is(TASK_FAILED_REASON),
-    ),
-    Family("Task_output_bytesWritten", "host_tag", _value_of("bytes_written"), _not_null("bytes_written")),
-    Family(
-        "Task_output_recordsWritten", "host_tag", _value_of("records_written"), _not_null("records_written")
-    ),
-    Family("Task_input_recordsRead", "host_tag", _value_of("records_read"), _not_null("records_read")),
-    Family("Task_input_bytesRead", "host_tag", _value_of("bytes_read"), _not_null("bytes_read")),
+    Family("TaskStatus_Success", "host_tag", outcome=SUCCESS),
+    Family("TaskStatus_ExceptionFailure", "host_tag", outcome=EXCEPTION_FAILURE),
+    Family("TaskStatus_ExceptionFailureMsg", "message_tag", outcome=EXCEPTION_FAILURE),
+    Family("TaskStatus_TaskFailedReason", "host_tag", outcome=TASK_FAILED_REASON),
+    Family("TaskStatus_TaskFailedReasonMsg", "error_tag", outcome=TASK_FAILED_REASON),
+    Family("Task_output_bytesWritten", "host_tag", value="bytes_written"),
+    Family("Task_output_recordsWritten", "host_tag", value="records_written"),
+    Family("Task_input_recordsRead", "host_tag", value="records_read"),
+    Family("Task_input_bytesRead", "host_tag", value="bytes_read"),
 )
 
 FAMILY_BY_NAME = {f.name: f for f in FAMILIES}
@@ -149,35 +123,66 @@ def distinct_counter_columns(task_events: DataFrame, keep: Column | None = None)
     return counter_columns(events).distinct()
 
 
+_OUTCOME_COUNTS = {SUCCESS: "n_success", EXCEPTION_FAILURE: "n_exception", TASK_FAILED_REASON: "n_other"}
+
+
+def _family_value(family: Family) -> Column:
+    """A family's value on a summed row: its count (null when zero) or its I/O sum."""
+    if family.outcome is not None:
+        n = F.col(_OUTCOME_COUNTS[family.outcome])
+        return F.when(n > 0, n)
+    return F.col("sum_" + family.value)
+
+
 def fold_counters(columns: DataFrame, families: tuple[Family, ...] = FAMILIES) -> DataFrame:
     """Sum the increments of ``families`` per ``(app_id, key)``.
 
     ``columns`` is the output of :func:`counter_columns`, already free of
-    repeated events. Works on streaming DataFrames too (as a stateful
-    aggregation).
+    repeated events. Families that share a tag column are summed together:
+    each event becomes one row per tag column it has (the host tag always,
+    the message or error tag for failures), and one aggregation per
+    ``(app_id, tag column, tag)`` yields the outcome counts and I/O sums as
+    columns. Keys are built from those few summed rows only. The same plan
+    is a single stateful aggregation on a stream.
     """
-    if len(families) == 1:
-        (family,) = families
-        pairs = columns.select(
-            "app_id",
-            F.concat(F.lit(family.name + "."), F.col(family.tag)).alias("key"),
-            family.delta().cast("bigint").alias("delta"),
+    kinds = list(dict.fromkeys(f.tag for f in families))
+    io_needed = sorted({f.value for f in families if f.value is not None})
+    null_long = F.lit(None).cast("bigint")
+    per_kind = F.array(
+        *[
+            F.struct(
+                F.lit(kind).alias("kind"),
+                F.col(kind).alias("tag"),
+                *[(F.col(c) if kind == "host_tag" else null_long).alias(c) for c in io_needed],
+            )
+            for kind in kinds
+        ]
+    )
+    outcome = F.col("outcome")
+    sums = (
+        columns.select("app_id", "outcome", F.inline(per_kind))
+        .where(F.col("tag").isNotNull())
+        .groupBy("app_id", "kind", "tag")
+        .agg(
+            *[F.count(F.when(outcome == o, 1)).alias(name) for o, name in _OUTCOME_COUNTS.items()],
+            *[F.sum(c).alias("sum_" + c) for c in io_needed],
         )
-    else:
-        increments = F.array(
-            *[
+    )
+    pairs = F.array(
+        *[
+            F.when(
+                F.col("kind") == f.tag,
                 F.struct(
-                    F.concat(F.lit(f.name + "."), F.col(f.tag)).alias("key"),
-                    f.delta().cast("bigint").alias("delta"),
-                )
-                for f in families
-            ]
-        )
-        pairs = columns.select("app_id", F.inline(increments))
+                    F.concat(F.lit(f.name + "."), F.col("tag")).alias("key"),
+                    _family_value(f).cast("bigint").alias("value"),
+                ),
+            )
+            for f in families
+        ]
+    )
     return (
-        pairs.where(F.col("delta").isNotNull())
-        .groupBy("app_id", "key")
-        .agg(F.sum("delta").alias("value"))
+        sums.select("app_id", F.inline(F.filter(pairs, lambda p: p.isNotNull())))
+        .where(F.col("value").isNotNull())
     )
 
 

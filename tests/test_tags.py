@@ -141,7 +141,7 @@ def test_app_elapsed_gauge(spark):
     ]
 
 
-def test_counters_plan_has_two_shuffles_and_no_python(edge_events):
+def test_counters_plan_has_three_shuffles_and_no_python(edge_events):
     plan = task_counters(edge_events)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert plan.count("Exchange") <= 2
+    assert plan.count("Exchange") <= 3

@@ -40,6 +40,21 @@ def eventlog_task_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_metrics(spark, path)
 
 
+def eventlog_publish_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counters and duration gauges from event logs, published to one metrics folder.
+
+    The whole telemetry job over raw logs: both metric kinds land in a folder
+    partitioned by application. Returns the folder read back.
+    """
+    lines = _lines(spark, tables_dir)
+    path = new_dir(spark, "eventlog-published")
+    metrics = counters.task_counters(eventlog.task_event_source(lines)).unionByName(
+        counters.app_elapsed(eventlog.app_run_source(lines))
+    )
+    write_metrics(metrics, path)
+    return read_metrics(spark, path)
+
+
 def eventlog_app_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration gauges of applications whose log shows both start and end."""
     return counters.app_elapsed(eventlog.app_run_source(_lines(spark, tables_dir)))
@@ -150,3 +165,5 @@ def _eventlog_counters_sql() -> str:
 
 
 EVENTLOG_TASK_COUNTERS_SQL = _eventlog_counters_sql()
+
+EVENTLOG_PUBLISH_METRICS_SQL = f"({EVENTLOG_TASK_COUNTERS_SQL})\nUNION ALL\n({EVENTLOG_APP_ELAPSED_SQL})"

@@ -13,6 +13,7 @@ plan that the sink executes.
 
 from __future__ import annotations
 
+import datetime
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -197,12 +198,10 @@ def append_run_report(
     run's start time. Appending the same report twice stores two rows.
     Returns the ``run_id`` written.
     """
-    import datetime as _dt
-
     rid = next_run_id(spark, history_path) if run_id is None else run_id
     started = report.started_at
     if isinstance(started, (int, float)):
-        started = _dt.datetime.fromtimestamp(started, _dt.timezone.utc).replace(tzinfo=None)
+        started = datetime.datetime.fromtimestamp(started, datetime.timezone.utc).replace(tzinfo=None)
     row = (rid, report.job, report.status, report.records, report.elapsed_ms, report.error, started, driver_host)
     spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(history_path)
     return rid

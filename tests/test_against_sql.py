@@ -41,6 +41,7 @@ CASES = [
     (eventlogs.eventlog_app_elapsed, eventlogs.EVENTLOG_APP_ELAPSED_SQL),
     (eventlogs.eventlog_bad_lines, eventlogs.EVENTLOG_BAD_LINES_SQL),
     (eventlogs.eventlog_task_counters, eventlogs.EVENTLOG_TASK_COUNTERS_SQL),
+    (eventlogs.eventlog_publish_metrics, eventlogs.EVENTLOG_PUBLISH_METRICS_SQL),
     (history.run_history_summary, history.RUN_HISTORY_SUMMARY_SQL),
     (history.last_successful_run, history.LAST_SUCCESSFUL_RUN_SQL),
     (history.job_failure_streaks, history.JOB_FAILURE_STREAKS_SQL),

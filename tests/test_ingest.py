@@ -159,3 +159,12 @@ def test_append_keeps_earlier_rows(spark, scratch):
     new = after.where(F.col("run_id") > top).orderBy("run_id").collect()
     assert [r.run_id for r in new] == [top + 1, top + 2]
     assert all(r.job == "tiny" and r.records == 2 and r.status == SUCCEEDED for r in new)
+
+
+def test_lineitem_round_trip_is_the_same_multiset(spark, scratch):
+    source = os.path.join(tables("sf0.01"), "lineitem.parquet")
+    report = parquet_ingestion(spark, "lineitem", source, f"{scratch}/lineitem")
+    original, back = spark.read.parquet(source), spark.read.parquet(f"{scratch}/lineitem")
+    assert report.records == original.count() == back.count()
+    assert back.schema == original.schema
+    assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0

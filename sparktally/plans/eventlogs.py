@@ -103,8 +103,8 @@ raw AS (
   FROM lines
 ),
 caused AS (
-  SELECT *, coalesce(regexp_matches(trace, '(?m)^Caused by: '), false) AS has_cause,
-         regexp_extract(trace, '(?m)^Caused by: (.*)$', 1) AS cause_line
+  SELECT *, coalesce(regexp_matches(trace, '(^|\n)Caused by: '), false) AS has_cause,
+         regexp_extract(trace, '(?:^|\n)Caused by: ([^\n]*)', 1) AS cause_line
   FROM raw
 ),
 task_rows AS (

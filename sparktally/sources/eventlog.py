@@ -186,8 +186,9 @@ def task_end_events(
     r = F.col("ev")["Task End Reason"]
     reason = r["Reason"]
     trace = r["Full Stack Trace"]
-    has_cause = F.coalesce(trace.rlike(r"(?m)^Caused by: "), F.lit(False))
-    cause_line = F.regexp_extract(trace, r"(?m)^Caused by: (.*)$", 1)
+    # Lines are separated by "\n"; the first one starting with "Caused by: " names the cause.
+    has_cause = F.coalesce(trace.rlike(r"(^|\n)Caused by: "), F.lit(False))
+    cause_line = F.regexp_extract(trace, r"(?:^|\n)Caused by: ([^\n]*)", 1)
     # Applied after the first projection, where has_cause and cause_line are columns.
     cause_message = F.when(
         F.col("has_cause") & (F.instr(F.col("cause_line"), ": ") > 0),

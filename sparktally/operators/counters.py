@@ -147,6 +147,7 @@ def fold_counters(columns: DataFrame, families: tuple[Family, ...] = FAMILIES) -
     """
     kinds = list(dict.fromkeys(f.tag for f in families))
     io_needed = sorted({f.value for f in families if f.value is not None})
+    outcomes_needed = [o for o in _OUTCOME_COUNTS if any(f.outcome == o for f in families)]
     null_long = F.lit(None).cast("bigint")
     per_kind = F.array(
         *[
@@ -164,7 +165,7 @@ def fold_counters(columns: DataFrame, families: tuple[Family, ...] = FAMILIES) -
         .where(F.col("tag").isNotNull())
         .groupBy("app_id", "kind", "tag")
         .agg(
-            *[F.count(F.when(outcome == o, 1)).alias(name) for o, name in _OUTCOME_COUNTS.items()],
+            *[F.count(F.when(outcome == o, 1)).alias(_OUTCOME_COUNTS[o]) for o in outcomes_needed],
             *[F.sum(c).alias("sum_" + c) for c in io_needed],
         )
     )

@@ -4,6 +4,7 @@ from sparktally.operators.sinks import metric_sink, read_metrics
 
 
 def test_only_written_applications_are_replaced(spark, scratch):
+    # Made-up application ids and keys.
     path = f"{scratch}/metrics"
     cols = "app_id string, key string, value bigint"
     sink = metric_sink(path)

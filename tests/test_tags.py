@@ -88,6 +88,7 @@ def test_each_family_is_a_slice_of_all(edge_events):
 
 
 def test_host_tag_edges(spark):
+    # Made-up host names covering each rule.
     hosts = [
         (None, ""),
         ("", ""),

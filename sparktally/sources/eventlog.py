@@ -110,6 +110,19 @@ def _is_object(line: Column, parsed: Column) -> Column:
     )
 
 
+def _parsed_lines(lines: DataFrame, line_column: str, schema: T.StructType, *keep: Column) -> DataFrame:
+    """``keep`` columns plus ``_line`` and its parse ``ev``, computed once per line.
+
+    The parse is produced by a generator over a one-element array: filters on
+    ``ev`` then stay above it, where a plain projection would let the
+    optimizer copy the whole parse into the pushed-down filter and parse
+    every line twice.
+    """
+    line = F.col(line_column)
+    row = F.struct(*keep, line.alias("_line"), _parse(line, schema).alias("ev"))
+    return lines.select(F.inline(F.array(row)))
+
+
 def with_app_id(lines: DataFrame, path_column: str = "file_path") -> DataFrame:
     """Add ``app_id`` derived from the log file path."""
     return lines.withColumn("app_id", app_id_from_path(path_column))
@@ -117,11 +130,10 @@ def with_app_id(lines: DataFrame, path_column: str = "file_path") -> DataFrame:
 
 def bad_lines(lines: DataFrame, path_column: str = "file_path", line_column: str = "line") -> DataFrame:
     """Input rows whose line is not exactly one JSON object, with their ``app_id``."""
+    parsed = _parsed_lines(lines, line_column, ANY_EVENT_SCHEMA, *[F.col(c) for c in lines.columns])
     line = F.col(line_column)
-    parsed = _parse(line, ANY_EVENT_SCHEMA)
-    return lines.where(line.isNull() | ~F.coalesce(_is_object(line, parsed), F.lit(False))).select(
-        app_id_from_path(path_column).alias("app_id"), *lines.columns
-    )
+    ok = F.coalesce(_is_object(line, F.col("ev")), F.lit(False))
+    return parsed.where(line.isNull() | ~ok).select(app_id_from_path(path_column).alias("app_id"), *lines.columns)
 
 
 
@@ -175,13 +187,13 @@ def task_end_events(
     """
     line = F.col(line_column)
     candidates = lines.where(line.contains('"' + TASK_END + '"'))
-    ev = _parse(line, TASK_END_SCHEMA)
-    parsed = candidates.select(
+    parsed = _parsed_lines(
+        candidates,
+        line_column,
+        TASK_END_SCHEMA,
         app_id_from_path(path_column).alias("app_id"),
-        *extra_columns,
-        ev.alias("ev"),
-        _is_object(line, ev).alias("ok"),
-    ).where(F.col("ok") & (F.col("ev.Event") == TASK_END))
+        *[F.col(c) for c in extra_columns],
+    ).where(_is_object(F.col("_line"), F.col("ev")) & (F.col("ev.Event") == TASK_END))
 
     r = F.col("ev")["Task End Reason"]
     reason = r["Reason"]
@@ -245,17 +257,16 @@ def app_run_source(lines: DataFrame, path_column: str = "file_path", line_column
     properties), and the three events of interest are folded per application
     with min/max, which repeated lines cannot change.
     """
-    line = F.col(line_column)
-    ev = _parse(line, APP_SCHEMA)
     event = F.col("ev.Event")
+    host = F.when(event == ENV_UPDATE, F.col("ev")["Spark Properties"]["spark.driver.host"])
     return (
-        lines.select(app_id_from_path(path_column).alias("app_id"), ev.alias("ev"), _is_object(line, ev).alias("ok"))
-        .where(F.col("ok"))
+        _parsed_lines(lines, line_column, APP_SCHEMA, app_id_from_path(path_column).alias("app_id"))
+        .where(_is_object(F.col("_line"), F.col("ev")))
         .groupBy("app_id")
         .agg(
-            F.max(F.when(event == ENV_UPDATE, F.col("ev")["Spark Properties"]["spark.driver.host"])).alias(
-                "driver_host"
-            ),
+            # A set of the (usually one) hosts keeps the fold hash-based; text
+            # buffers such as max(host) would make it sort every line.
+            F.array_max(F.collect_set(host)).alias("driver_host"),
             F.min(F.when(event == APP_START, F.col("ev.Timestamp"))).alias("start_ms"),
             F.max(F.when(event == APP_END, F.col("ev.Timestamp"))).alias("end_ms"),
         )

@@ -89,9 +89,16 @@ def json_source(
     string) is treated as corrupt as well, so no malformed input is silently
     turned into an all-null row.
     """
-    parsed = parse_json(text_column, schema, corrupt_column)
+    keep = list(keep)
     fields = [f.name for f in as_struct(schema).fields]
-    return df.select(*keep, F.col(text_column).alias("__text"), parsed.alias("__json")).select(
+    # The parse sits in a generator so that filters on the result (such as a
+    # quarantine split) stay above it instead of repeating the parse.
+    row = F.struct(
+        *[F.col(c) for c in keep],
+        F.col(text_column).alias("__text"),
+        parse_json(text_column, schema, corrupt_column).alias("__json"),
+    )
+    return df.select(F.inline(F.array(row))).select(
         *keep,
         *[F.col("__json")[name].alias(name) for name in fields],
         F.when(F.col("__text").isNull(), F.lit(None).cast("string"))

@@ -21,7 +21,7 @@ from sparktally.functions.tags import (
     metric_tag,
     task_outcome,
 )
-from sparktally.operators.counters import IO_COLUMNS, task_counters
+from sparktally.operators.counters import IO_COLUMNS, distinct_counter_columns, fold_counters, task_counters
 from sparktally.operators.events import EVENT_KEY
 
 # Relative standard deviation asked of HyperLogLog++ for distinct estimates;
@@ -117,46 +117,49 @@ def counter_consistency(task_events: DataFrame, fail: bool = True) -> DataFrame:
     families must total the exception and other-failure counts. With
     ``fail=True`` an inconsistent application makes the job raise when the
     result is computed (through ``assert_true``).
+
+    Both sides come from the same de-duplicated events and are summed in one
+    aggregation over their union, so the de-duplicating shuffle runs once and
+    is reused, and no join is needed.
     """
-    outcome = F.col("outcome")
-    outcomes = (
-        _valid(task_events, task_outcome(F.col("reason")).alias("outcome"))
-        .groupBy("app_id")
-        .agg(
-            F.count(F.lit(1)).alias("valid_events"),
-            F.count(F.when(outcome == SUCCESS, 1)).alias("successes"),
-            F.count(F.when(outcome == EXCEPTION_FAILURE, 1)).alias("exceptions"),
-            F.count(F.when(outcome == TASK_FAILED_REASON, 1)).alias("other_failures"),
-        )
-    )
-    key = F.col("key")
-    messages = (
-        task_counters(task_events)
-        .groupBy("app_id")
-        .agg(
-            F.sum(F.when(key.startswith("TaskStatus_ExceptionFailureMsg."), F.col("value"))).alias(
-                "exception_msg_total"
-            ),
-            F.sum(F.when(key.startswith("TaskStatus_TaskFailedReasonMsg."), F.col("value"))).alias(
-                "failure_msg_total"
-            ),
-        )
+    events = distinct_counter_columns(task_events)
+    outcome, key, zero = F.col("outcome"), F.col("key"), F.lit(0).cast("bigint")
+
+    def flag(cond):
+        return F.when(cond, 1).otherwise(0).cast("bigint")
+
+    per_event = events.select(
+        "app_id",
+        F.lit(1).cast("bigint").alias("valid_events"),
+        flag(outcome == SUCCESS).alias("successes"),
+        flag(outcome == EXCEPTION_FAILURE).alias("exceptions"),
+        flag(outcome == TASK_FAILED_REASON).alias("other_failures"),
+        zero.alias("exception_msg_total"),
+        zero.alias("failure_msg_total"),
     )
-    joined = outcomes.join(messages, "app_id", "left").select(
+    per_counter = fold_counters(events).select(
         "app_id",
-        "valid_events",
-        "successes",
-        "exceptions",
-        "other_failures",
-        F.coalesce("exception_msg_total", F.lit(0)).cast("bigint").alias("exception_msg_total"),
-        F.coalesce("failure_msg_total", F.lit(0)).cast("bigint").alias("failure_msg_total"),
+        zero.alias("valid_events"),
+        zero.alias("successes"),
+        zero.alias("exceptions"),
+        zero.alias("other_failures"),
+        F.when(key.startswith("TaskStatus_ExceptionFailureMsg."), F.col("value")).otherwise(0).alias(
+            "exception_msg_total"
+        ),
+        F.when(key.startswith("TaskStatus_TaskFailedReasonMsg."), F.col("value")).otherwise(0).alias(
+            "failure_msg_total"
+        ),
+    )
+    measures = ["valid_events", "successes", "exceptions", "other_failures", "exception_msg_total", "failure_msg_total"]
+    totals = per_event.unionByName(per_counter).groupBy("app_id").agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in measures]
     )
     consistent = (
         (F.col("successes") + F.col("exceptions") + F.col("other_failures") == F.col("valid_events"))
         & (F.col("exception_msg_total") == F.col("exceptions"))
         & (F.col("failure_msg_total") == F.col("other_failures"))
     )
-    result = joined.withColumn("consistent", consistent)
+    result = totals.withColumn("consistent", consistent)
     if fail:
         check = F.assert_true(
             F.col("consistent"), F.concat(F.lit("inconsistent task counters for "), F.col("app_id"))
@@ -166,19 +169,27 @@ def counter_consistency(task_events: DataFrame, fail: bool = True) -> DataFrame:
 
 
 def host_tag_collisions(task_events: DataFrame) -> DataFrame:
-    """Host tags that two or more distinct hosts map to."""
-    return (
-        task_events.where(F.col("host").isNotNull())
-        .select(*EVENT_KEY, "host")
+    """Host tags that two or more distinct hosts map to.
+
+    Events per tag are counted with a hash aggregate; the smallest host name
+    (a text minimum, which Spark aggregates by sorting) is taken over the
+    distinct hosts only, which are far fewer than events.
+    """
+    with_host = task_events.where(F.col("host").isNotNull())
+    hosts = (
+        with_host.select("host")
         .distinct()
         .groupBy(host_tag(F.col("host")).alias("host_tag"))
-        .agg(
-            F.countDistinct("host").alias("hosts"),
-            F.min("host").alias("example_host"),
-            F.count(F.lit(1)).alias("events"),
-        )
+        .agg(F.count(F.lit(1)).alias("hosts"), F.min("host").alias("example_host"))
         .where(F.col("hosts") >= 2)
     )
+    events = (
+        with_host.select(*EVENT_KEY, "host")
+        .distinct()
+        .groupBy(host_tag(F.col("host")).alias("host_tag"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    return hosts.join(events, "host_tag").select("host_tag", "hosts", "example_host", "events")
 
 
 def message_tag_collisions(task_events: DataFrame) -> DataFrame:

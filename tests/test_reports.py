@@ -4,19 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparktally.operators import reports
-from sparktally.operators.counters import task_counters
+from sparktally.operators.counters import fold_counters
 from tests.conftest import tables
 
 
 def test_inconsistent_counters_fail_the_job(spark, monkeypatch):
     events = spark.read.parquet(f"{tables('sf0.001')}/task_events.parquet")
 
-    def skewed_counters(df):
+    def skewed_counters(columns):
         # One extra exception-message count makes its application inconsistent.
-        extra = task_counters(df).where(F.col("key").startswith("TaskStatus_ExceptionFailureMsg.")).limit(1)
-        return task_counters(df).unionByName(extra)
+        extra = fold_counters(columns).where(F.col("key").startswith("TaskStatus_ExceptionFailureMsg.")).limit(1)
+        return fold_counters(columns).unionByName(extra)
 
-    monkeypatch.setattr(reports, "task_counters", skewed_counters)
+    monkeypatch.setattr(reports, "fold_counters", skewed_counters)
     with pytest.raises(Exception, match="inconsistent task counters"):
         reports.counter_consistency(events).collect()
     rows = reports.counter_consistency(events, fail=False).where(~F.col("consistent")).count()

@@ -23,6 +23,7 @@ value of each key.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +47,32 @@ def _drop_copies(events: DataFrame, time_column: str, dedup_delay: str | None) -
     )
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stream with ``partitions`` state partitions, leaving the session as it was.
+
+    Stateful operators fix their number of partitions when a query first
+    starts and keep it in the checkpoint; size it to the state, not to the
+    largest batch shuffle of the session.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(spark: SparkSession, writer, available_now: bool, interval: str | None, partitions: int | None):
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval or "1 minute"
+    )
+    with _state_partitions(spark, partitions):
+        return writer.start()
 
 
 def _versioned_writer(output_path: str):
@@ -82,6 +105,7 @@ def running_task_counters(
     available_now: bool = False,
     interval: str | None = None,
     source_options: Mapping[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream keeping the nine counter families current over task events.
 
@@ -97,7 +121,7 @@ def running_task_counters(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_versioned_writer(output_path))
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, writer, available_now, interval, state_partitions)
 
 
 def running_app_elapsed(
@@ -109,6 +133,7 @@ def running_app_elapsed(
     available_now: bool = False,
     interval: str | None = None,
     source_options: Mapping[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream publishing each application's duration gauge once it has ended.
 
@@ -125,7 +150,7 @@ def running_app_elapsed(
         .option("checkpointLocation", checkpoint_path)
         .option("path", output_path)
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, writer, available_now, interval, state_partitions)
 
 
 def running_eventlog_counters(
@@ -137,6 +162,7 @@ def running_eventlog_counters(
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream over finished event-log files, keeping counters per application.
 
@@ -160,4 +186,4 @@ def running_eventlog_counters(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_versioned_writer(output_path))
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, writer, available_now, interval, state_partitions)

@@ -76,6 +76,26 @@ def parse_json(
     return F.from_json(col, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column})
 
 
+def json_files(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    corrupt_column: str = "corrupt_record",
+) -> DataFrame:
+    """Read JSON-lines files; with ``schema``, malformed lines land in ``corrupt_column``.
+
+    Without a schema Spark infers one, which costs an extra pass over the
+    files; declare it for large inputs.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
+    if schema is not None:
+        schema = as_struct(schema)
+        reader = reader.schema(
+            T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType(), True)])
+        )
+    return reader.json(path)
+
+
 def json_source(
     df: DataFrame,
     text_column: str,

@@ -70,3 +70,16 @@ def test_preview_limits_to_twenty(spark):
 def test_path_source_round_trip(spark):
     df = landing.path_source(spark, tables("sf0.001"))
     assert df.count() == spark.read.parquet(f"{tables('sf0.001')}/run_history.parquet").count()
+
+
+def test_json_files_keep_malformed_lines(spark, scratch):
+    from sparktally.sources.tables import json_files
+
+    # Made-up JSON lines, one of them cut short.
+    with open(f"{scratch}/part.json", "w") as f:
+        f.write('{"k": 1, "src": "web", "v": 2.5}\n{"k": 2, "src"\n{"k": 3}\n')
+    rows = sorted(json_files(spark, scratch, landing.PAYLOAD_SCHEMA).collect(), key=lambda r: str(r.k))
+    assert [(r.k, r.src, r.v) for r in rows] == [(1, "web", 2.5), (3, None, None), (None, None, None)]
+    assert rows[2].corrupt_record == '{"k": 2, "src"'
+    inferred = json_files(spark, f"{scratch}/part.json")
+    assert {"k", "src", "v"} <= set(inferred.columns)

@@ -6,6 +6,7 @@ import subprocess
 import sys
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparktally.operators.counters import task_counters
@@ -15,13 +16,13 @@ JOB = textwrap.dedent(
     """
     import sys
     from pyspark.sql import SparkSession
-    logs, out = sys.argv[1], sys.argv[2]
+    logs, out, compress = sys.argv[1], sys.argv[2], sys.argv[3]
     spark = (SparkSession.builder.master("local[2]").appName("logged")
              .config("spark.ui.enabled", "false")
              .config("spark.eventLog.enabled", "true")
              .config("spark.eventLog.dir", logs)
              .config("spark.eventLog.rolling.enabled", "true")
-             .config("spark.eventLog.compress", "false")
+             .config("spark.eventLog.compress", compress)
              .getOrCreate())
     spark.range(0, 5000, 1, 4).selectExpr("id", "id % 7 AS k").write.parquet(out)
     spark.stop()
@@ -29,10 +30,11 @@ JOB = textwrap.dedent(
 )
 
 
-def test_counters_from_a_real_event_log(spark, scratch):
+@pytest.mark.parametrize("compress", ["false", "true"])
+def test_counters_from_a_real_event_log(spark, scratch, compress):
     logs, out = f"{scratch}/logs", f"{scratch}/out"
     os.makedirs(logs)
-    subprocess.run([sys.executable, "-c", JOB, logs, out], check=True, timeout=300,
+    subprocess.run([sys.executable, "-c", JOB, logs, out, compress], check=True, timeout=300,
                    capture_output=True)
     assert glob.glob(f"{logs}/eventlog_v2_*/events_*")
     lines = read_event_logs(spark, f"{logs}/eventlog_v2_*/*")

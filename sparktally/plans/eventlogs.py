@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparktally.operators import counters
-from sparktally.operators.sinks import read_metrics, write_metrics
+from sparktally.operators.sinks import path_sink, read_metrics, write_metrics
+from sparktally.plans.ingest import RunReport, append_run_report, reports_df, run_ingestion
 from sparktally.plans.workspace import new_dir
 from sparktally.sources import eventlog
 from sparktally.sources.tables import read_table
@@ -55,6 +56,38 @@ def eventlog_publish_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_metrics(spark, path)
 
 
+def ingest_event_logs(
+    spark: SparkSession, lines: DataFrame, target_root: str, history_path: str | None = None
+) -> list[RunReport]:
+    """Normalize event logs into ``task_events`` and ``app_runs`` folders by counted ingestion.
+
+    Each table is one counted run (rows counted while written, reported, and
+    appended to ``history_path`` when given); a failing table does not stop
+    the other. The folders then feed every batch telemetry job.
+    """
+    reports = []
+    for name, build in (("task_events", eventlog.task_event_source), ("app_runs", eventlog.app_run_source)):
+        report = run_ingestion(
+            spark,
+            name,
+            lambda _spark, build=build: build(lines),
+            path_sink(f"{target_root}/{name}"),
+            raise_on_error=False,
+        )
+        if history_path is not None:
+            append_run_report(spark, history_path, report, spark.conf.get("spark.driver.host", None))
+        reports.append(report)
+    return reports
+
+
+def eventlog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted ingestion of event-log lines into task-event and application-run tables.
+
+    Returns one run report per table.
+    """
+    return reports_df(spark, ingest_event_logs(spark, _lines(spark, tables_dir), new_dir(spark, "eventlog-tables")))
+
+
 def eventlog_app_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration gauges of applications whose log shows both start and end."""
     return counters.app_elapsed(eventlog.app_run_source(_lines(spark, tables_dir)))

@@ -78,3 +78,17 @@ def test_reads_log_files_from_disk(spark, scratch):
         out.write("\n".join(json.dumps(e) for e in LOG) + "\n")
     lines = read_event_logs(spark, f"{scratch}/eventlog_v2_*/*")
     assert sorted(r.task_id for r in task_event_source(lines).collect()) == [1, 2, 3]
+
+
+def test_ingested_tables_feed_the_batch_jobs(spark, scratch):
+    from sparktally.plans.eventlogs import ingest_event_logs
+    from tests.conftest import tables
+
+    lines = spark.read.parquet(f"{tables('sf0.01')}/event_log_lines.parquet")
+    reports = ingest_event_logs(spark, lines, f"{scratch}/tables", history_path=f"{scratch}/history")
+    assert [(r.job, r.status) for r in reports] == [("task_events", "succeeded"), ("app_runs", "succeeded")]
+    task_events = spark.read.parquet(f"{scratch}/tables/task_events")
+    assert reports[0].records == task_events.count() == task_event_source(lines).count()
+    assert sorted(map(tuple, task_counters(task_events).collect())) == sorted(
+        map(tuple, task_counters(task_event_source(lines)).collect()))
+    assert spark.read.parquet(f"{scratch}/history").count() == 2

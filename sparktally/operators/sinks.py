@@ -44,11 +44,12 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 
     Only the partitions of the applications present in ``metrics`` are
     replaced (dynamic partition overwrite); other applications' metrics stay.
-    Each application's rows are gathered into one file, since an application
-    has few keys.
+    Rows are range-partitioned on ``(app_id, key)``: an application's rows
+    land in one or a few files, and an application with very many keys is
+    still split over several tasks.
     """
     (
-        metrics.repartition("app_id")
+        metrics.repartitionByRange("app_id", "key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("app_id")

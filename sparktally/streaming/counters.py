@@ -14,10 +14,11 @@ copies needs per-event state keyed by ``(app_id, task_id)``:
   (give or take the delay): an original that is further behind is dropped
   too.
 
-Updated counters are written by ``foreachBatch`` into one folder per
-micro-batch (``batch_id=<n>``), overwritten if the batch is replayed after a
-failure, so output is exactly-once. :func:`current_counters` reads the latest
-value of each key.
+Updated counters are appended by ``foreachBatch`` to one folder per
+micro-batch (``batch_id=<n>``). A batch replayed after a failure recomputes the
+same rows from the same offsets and state, so an extra copy changes nothing:
+:func:`current_counters` reads the latest value of each key, and nothing is
+ever deleted.
 """
 
 from __future__ import annotations
@@ -76,10 +77,10 @@ def _start(spark: SparkSession, writer, available_now: bool, interval: str | Non
 
 
 def _versioned_writer(output_path: str):
-    """foreachBatch function writing a micro-batch's rows to ``batch_id=<n>``."""
+    """foreachBatch function appending a micro-batch's rows to ``batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{output_path}/batch_id={batch_id}")
 
     return write
 

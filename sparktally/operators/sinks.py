@@ -44,12 +44,14 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 
     Only the partitions of the applications present in ``metrics`` are
     replaced (dynamic partition overwrite); other applications' metrics stay.
-    Rows are range-partitioned on ``(app_id, key)``: an application's rows
-    land in one or a few files, and an application with very many keys is
-    still split over several tasks.
+    A ``rebalance`` by ``app_id`` gathers each application's rows into one
+    file, and adaptive execution splits an application with very many keys
+    over several tasks. Unlike a range partitioning it runs no sampling pass,
+    so the write stays one pass over its input (counted ingestion relies on
+    that).
     """
     (
-        metrics.repartitionByRange("app_id", "key")
+        metrics.hint("rebalance", "app_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("app_id")

@@ -96,6 +96,12 @@ def json_files(
     return reader.json(path)
 
 
+def _is_one_object(text: Column) -> Column:
+    """The text, without surrounding JSON white space, opens and closes one object."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
 def json_source(
     df: DataFrame,
     text_column: str,
@@ -106,8 +112,10 @@ def json_source(
     """Columns ``keep`` followed by the fields of ``schema`` parsed from ``text_column``.
 
     A text that is present but parses to nothing (for example an empty
-    string) is treated as corrupt as well, so no malformed input is silently
-    turned into an all-null row.
+    string), or that does not end where its object ends (trailing text,
+    which the parser would skip), is treated as corrupt as well, so no
+    malformed input is silently accepted. Two objects written back to back
+    are not detected.
     """
     keep = list(keep)
     fields = [f.name for f in as_struct(schema).fields]
@@ -118,11 +126,13 @@ def json_source(
         F.col(text_column).alias("__text"),
         parse_json(text_column, schema, corrupt_column).alias("__json"),
     )
+    text, parsed = F.col("__text"), F.col("__json")
+    whole = text.isNull() | _is_one_object(text)
     return df.select(F.inline(F.array(row))).select(
         *keep,
-        *[F.col("__json")[name].alias(name) for name in fields],
-        F.when(F.col("__text").isNull(), F.lit(None).cast("string"))
-        .when(F.col("__json").isNull(), F.col("__text"))
-        .otherwise(F.col("__json")[corrupt_column])
+        *[F.when(whole, parsed[name]).alias(name) for name in fields],
+        F.when(text.isNull(), F.lit(None).cast("string"))
+        .when(parsed.isNull() | ~whole, text)
+        .otherwise(parsed[corrupt_column])
         .alias(corrupt_column),
     )

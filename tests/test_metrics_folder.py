@@ -20,3 +20,19 @@ def test_application_ids_stay_text(spark, scratch):
                                             "app_id string, key string, value bigint"))
     got = sorted(tuple(r) for r in read_metrics(spark, path).collect())
     assert got == [("0042", "k", 1), ("app one/two", "k", 2)]
+
+
+def test_counted_ingestion_into_metric_sink_counts_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from sparktally.plans.ingest import run_ingestion
+
+    # Made-up metrics: 1000 rows over 7 applications.
+    metrics = spark.range(1000).select(
+        F.concat(F.lit("app-"), (F.col("id") % 7).cast("string")).alias("app_id"),
+        F.concat(F.lit("k."), F.col("id").cast("string")).alias("key"),
+        F.col("id").alias("value"),
+    )
+    report = run_ingestion(spark, "metrics", lambda s: metrics, metric_sink(f"{scratch}/m"))
+    assert report.records == 1000
+    assert read_metrics(spark, f"{scratch}/m").count() == 1000

@@ -15,9 +15,11 @@ def count_records(df: DataFrame, name: str | None = None) -> tuple[DataFrame, Ob
     The count is collected by the first action run on the returned
     DataFrame, from the same pass that feeds the sink, and later actions do
     not add to it. Results of retried tasks are counted once, because Spark
-    merges the metrics of a result stage once per partition. Sorting after
-    this point would scan twice (range sampling), so any order belongs in the
-    source.
+    merges the metrics of a result stage once per partition. The sink must
+    therefore write the counted rows as they come: a global sort or range
+    partitioning after this point scans twice (sampling), and a shuffle puts
+    the count into a map stage whose retries count again. Any order or
+    partitioning belongs in the source.
     """
     obs = Observation(name or f"records-{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("records")), obs

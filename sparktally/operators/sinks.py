@@ -1,8 +1,8 @@
 """Sinks: Parquet folders, partitioned metric folders and a console preview.
 
 A sink is a callable that takes a DataFrame and runs exactly one Spark action
-on it; counted ingestion relies on that to observe the row count in the same
-pass as the write.
+on it, without sorting or sampling it first; counted ingestion relies on that
+to observe the row count in the same pass as the write.
 """
 
 from __future__ import annotations

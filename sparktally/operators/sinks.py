@@ -60,7 +60,13 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
 
 
 def metric_sink(path: str) -> Sink:
-    """A sink publishing ``app_id, key, value`` metrics to a folder (see :func:`write_metrics`)."""
+    """A sink publishing ``app_id, key, value`` metrics to a folder (see :func:`write_metrics`).
+
+    It shuffles (to gather each application's rows), so as the sink of a
+    counted ingestion its count is taken in a map stage: exact, unless that
+    stage is re-run after shuffle output is lost. Use :func:`path_sink` where
+    the count must survive such retries.
+    """
 
     def write(metrics: DataFrame) -> None:
         write_metrics(metrics, path)

@@ -48,31 +48,50 @@ def _drop_copies(events: DataFrame, time_column: str, dedup_delay: str | None) -
     )
 
 
+# State kept per event can grow large; RocksDB keeps it off the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a stream with ``partitions`` state partitions, leaving the session as it was.
+def _start_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply ``settings`` while a stream starts, leaving the session as it was.
 
-    Stateful operators fix their number of partitions when a query first
-    starts and keep it in the checkpoint; size it to the state, not to the
-    largest batch shuffle of the session.
+    The number of state partitions and the state-store provider are fixed
+    when a query first starts and kept in its checkpoint, so they only need
+    to hold for the start.
     """
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def _start(spark: SparkSession, writer, available_now: bool, interval: str | None, partitions: int | None):
+def _start(
+    spark: SparkSession,
+    writer,
+    available_now: bool,
+    interval: str | None,
+    partitions: int | None,
+    state_store: str | None = None,
+):
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval or "1 minute"
     )
-    with _state_partitions(spark, partitions):
+    settings = {}
+    if partitions is not None:
+        settings[_PARTITIONS_KEY] = str(partitions)
+    if state_store is not None and not spark.conf.get(_PROVIDER_KEY, None):
+        settings[_PROVIDER_KEY] = state_store
+    with _start_settings(spark, settings):
         return writer.start()
 
 
@@ -107,12 +126,15 @@ def running_task_counters(
     interval: str | None = None,
     source_options: Mapping[str, str] | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
     """Start a stream keeping the nine counter families current over task events.
 
     ``source_path`` is a folder of Parquet files with ``schema`` that
     collectors add to. Progress and state live under ``checkpoint_path``; a
     restart with the same checkpoint neither loses nor recounts events.
+    State is kept in RocksDB unless the session names a state store or
+    ``state_store`` names another provider (``None``: Spark's default).
     """
     raw = spark.readStream.schema(schema).options(**dict(source_options or {})).parquet(source_path)
     events = _drop_copies(raw, "received_at", dedup_delay)
@@ -122,7 +144,7 @@ def running_task_counters(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_versioned_writer(output_path))
     )
-    return _start(spark, writer, available_now, interval, state_partitions)
+    return _start(spark, writer, available_now, interval, state_partitions, state_store)
 
 
 def running_app_elapsed(
@@ -164,6 +186,7 @@ def running_eventlog_counters(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    state_store: str | None = ROCKSDB_PROVIDER,
 ) -> StreamingQuery:
     """Start a stream over finished event-log files, keeping counters per application.
 
@@ -187,4 +210,4 @@ def running_eventlog_counters(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_versioned_writer(output_path))
     )
-    return _start(spark, writer, available_now, interval, state_partitions)
+    return _start(spark, writer, available_now, interval, state_partitions, state_store)

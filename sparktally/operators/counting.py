@@ -25,11 +25,13 @@ def count_records(df: DataFrame, name: str | None = None) -> tuple[DataFrame, Ob
     return df.observe(obs, F.count(F.lit(1)).alias("records")), obs
 
 
-def observed_records(obs: Observation, timeout_s: float = 60.0) -> int:
+def observed_records(obs: Observation, timeout_s: float = 300.0) -> int:
     """The count collected by ``obs``, waiting at most ``timeout_s`` seconds.
 
-    Call it only after the sink's action returned. A sink that ran no action
-    never fills the observation, so the wait is bounded and raises.
+    Call it only after the sink's action returned. The count arrives through
+    Spark's listener bus, normally at once; a sink that ran no action never
+    fills the observation, so the wait is bounded (generously, so that a busy
+    bus does not turn a finished write into a failure) and then raises.
     """
     result: dict = {}
 

@@ -105,7 +105,11 @@ def eventlog_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same results in SQL ----------------------------------------------------------------
 
 _VALID = "json_valid(line) AND left(ltrim(line), 1) = '{'"
-_APP_ID = "regexp_extract(file_path, 'eventlog_v2_([^/]+)', 1)"
+_APP_ID = (
+    "CASE WHEN regexp_matches(file_path, 'eventlog_v2_([^/]+)') "
+    "THEN regexp_extract(file_path, 'eventlog_v2_([^/]+)', 1) "
+    "ELSE regexp_extract(file_path, '([^/]+?)(\\.(lz4|lzf|snappy|zstd))?(\\.inprogress)?$', 1) END"
+)
 
 
 def _field(path: str) -> str:

@@ -89,10 +89,17 @@ TASK_EVENT_COLUMNS = [
 
 
 def app_id_from_path(path: Column | str) -> Column:
-    """The application id: the text between ``eventlog_v2_`` and the next ``/``."""
+    """The application id of an event-log file.
+
+    Rolled logs live in a folder ``eventlog_v2_<app_id>/``; the id is the text
+    between ``eventlog_v2_`` and the next ``/``. A single-file log is named
+    ``<app_id>[.<codec>][.inprogress]``; the id is the file name without
+    those suffixes.
+    """
     p = F.col(path) if isinstance(path, str) else path
-    pattern = r"eventlog_v2_([^/]+)"
-    return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 1))
+    rolled = r"eventlog_v2_([^/]+)"
+    single = r"([^/]+?)(\.(lz4|lzf|snappy|zstd))?(\.inprogress)?$"
+    return F.when(p.rlike(rolled), F.regexp_extract(p, rolled, 1)).otherwise(F.regexp_extract(p, single, 1))
 
 
 def _parse(line: Column, schema: T.StructType) -> Column:

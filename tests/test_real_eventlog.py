@@ -16,12 +16,12 @@ JOB = textwrap.dedent(
     """
     import sys
     from pyspark.sql import SparkSession
-    logs, out, compress = sys.argv[1], sys.argv[2], sys.argv[3]
+    logs, out, compress, rolling = sys.argv[1], sys.argv[2], sys.argv[3], sys.argv[4]
     spark = (SparkSession.builder.master("local[2]").appName("logged")
              .config("spark.ui.enabled", "false")
              .config("spark.eventLog.enabled", "true")
              .config("spark.eventLog.dir", logs)
-             .config("spark.eventLog.rolling.enabled", "true")
+             .config("spark.eventLog.rolling.enabled", rolling)
              .config("spark.eventLog.compress", compress)
              .getOrCreate())
     spark.range(0, 5000, 1, 4).selectExpr("id", "id % 7 AS k").write.parquet(out)
@@ -30,14 +30,17 @@ JOB = textwrap.dedent(
 )
 
 
-@pytest.mark.parametrize("compress", ["false", "true"])
-def test_counters_from_a_real_event_log(spark, scratch, compress):
+@pytest.mark.parametrize("compress,rolling", [("false", "true"), ("true", "true"), ("true", "false")])
+def test_counters_from_a_real_event_log(spark, scratch, compress, rolling):
     logs, out = f"{scratch}/logs", f"{scratch}/out"
     os.makedirs(logs)
-    subprocess.run([sys.executable, "-c", JOB, logs, out, compress], check=True, timeout=300,
+    subprocess.run([sys.executable, "-c", JOB, logs, out, compress, rolling], check=True, timeout=300,
                    capture_output=True)
-    assert glob.glob(f"{logs}/eventlog_v2_*/events_*")
-    lines = read_event_logs(spark, f"{logs}/eventlog_v2_*/*")
+    if rolling == "true":
+        assert glob.glob(f"{logs}/eventlog_v2_*/events_*")
+        lines = read_event_logs(spark, f"{logs}/eventlog_v2_*/*")
+    else:
+        lines = read_event_logs(spark, f"{logs}/*")
     events = task_event_source(lines)
     assert events.count() >= 4
     written = task_counters(events).where(F.col("key").startswith("Task_output_recordsWritten.")) \
@@ -46,3 +49,4 @@ def test_counters_from_a_real_event_log(spark, scratch, compress):
     run = app_run_source(lines).first()
     assert run.start_ms is not None and run.end_ms is not None and run.end_ms >= run.start_ms
     assert run.driver_host
+    assert run.app_id.startswith("local-") and "." not in run.app_id

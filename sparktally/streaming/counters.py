@@ -198,10 +198,16 @@ def running_eventlog_counters(
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(logs_path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("landed"),
+    # A log still being written is named *.inprogress and renamed when its
+    # application ends; it is read once, under its final name.
+    lines = (
+        reader.load(logs_path)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("landed"),
+        )
+        .where(~F.col("file_path").endswith(".inprogress"))
     )
     events = _drop_copies(task_end_events(lines, extra_columns=("landed",)), "landed", dedup_delay)
     totals = fold_counters(counter_columns(events))

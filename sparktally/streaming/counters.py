@@ -6,7 +6,8 @@ copies needs per-event state keyed by ``(app_id, task_id)``:
 
 * by default (``dedup_delay=None``) the keys are kept for good, which is
   exact whatever order events arrive in; the state grows with the number of
-  events, so large deployments should use the RocksDB state store;
+  events, so these streams keep their state in RocksDB (off the JVM heap)
+  unless told otherwise;
 * with ``dedup_delay`` set, ``dropDuplicatesWithinWatermark`` on the arrival
   time keeps each key only that long. A copy arriving within the delay is
   dropped by the state and a later one is behind the watermark and dropped as
@@ -35,7 +36,6 @@ from sparktally.operators.counters import METRICS_SCHEMA, app_elapsed, counter_c
 from sparktally.sources.eventlog import task_end_events
 
 
-
 def _drop_copies(events: DataFrame, time_column: str, dedup_delay: str | None) -> DataFrame:
     """One row per ``(app_id, task_id)`` across micro-batches (see the module notes)."""
     if dedup_delay is None:

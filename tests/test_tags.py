@@ -1,7 +1,6 @@
 """Tag rules and the nine counter families on hand-made task events."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparktally.functions import failure_message, host_tag, metric_tag, task_outcome
 from sparktally.operators.counters import app_elapsed, family_counters, task_counters

@@ -19,7 +19,8 @@ Updated counters are appended by ``foreachBatch`` to one folder per
 micro-batch (``batch_id=<n>``). A batch replayed after a failure recomputes the
 same rows from the same offsets and state, so an extra copy changes nothing:
 :func:`current_counters` reads the latest value of each key, and nothing is
-ever deleted.
+ever deleted. :func:`snapshot_counters` folds the batches so far into a
+snapshot, after which reads skip the older batches.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,15 +106,62 @@ def _versioned_writer(output_path: str):
     return write
 
 
+_VERSIONED_SCHEMA = T.StructType(list(METRICS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
+_SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, output_path: str) -> int | None:
+    """The newest snapshot's last batch id, or None when there is none yet."""
+    try:
+        snaps = spark.read.schema("value bigint, upto bigint").parquet(f"{output_path}/{_SNAPSHOTS}")
+        return snaps.agg(F.max("upto")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _fold(spark: SparkSession, output_path: str, through: int | None = None) -> DataFrame:
+    """Latest value per key from the newest snapshot and the batches after it."""
+    upto = _latest_snapshot(spark, output_path)
+    batches = spark.read.schema(_VERSIONED_SCHEMA).parquet(output_path)
+    if through is not None:
+        batches = batches.where(F.col("batch_id") <= through)
+    if upto is not None:
+        snapshot = (
+            spark.read.schema("app_id string, key string, value bigint, upto bigint")
+            .parquet(f"{output_path}/{_SNAPSHOTS}")
+            .where(F.col("upto") == upto)
+            .select("app_id", "key", "value", F.col("upto").alias("batch_id"))
+        )
+        batches = snapshot.unionByName(batches.where(F.col("batch_id") > upto))
+    return batches.groupBy("app_id", "key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
 def current_counters(spark: SparkSession, output_path: str) -> DataFrame:
-    """Latest value of each ``(app_id, key)`` written by a counter stream."""
-    schema = T.StructType(list(METRICS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
-    return (
-        spark.read.schema(schema)
-        .parquet(output_path)
-        .groupBy("app_id", "key")
-        .agg(F.max_by("value", "batch_id").alias("value"))
-    )
+    """Latest value of each ``(app_id, key)`` written by a counter stream.
+
+    Reads the newest snapshot (see :func:`snapshot_counters`) and only the
+    batches after it; partition pruning on ``batch_id`` skips older ones.
+    """
+    return _fold(spark, output_path)
+
+
+def snapshot_counters(spark: SparkSession, output_path: str) -> int | None:
+    """Fold the current counters into a snapshot that later reads start from.
+
+    Writes ``<output_path>/_snapshots/upto=<n>``, where ``n`` is the newest
+    batch written so far; nothing is deleted, older batches are simply no
+    longer read. Batches that land meanwhile are newer than ``n`` and read
+    after the snapshot; a batch replayed later with an id up to ``n`` repeats
+    rows already folded in. Returns ``n`` (None when there is nothing yet).
+    """
+    newest = spark.read.schema(_VERSIONED_SCHEMA).parquet(output_path).agg(F.max("batch_id")).first()[0]
+    if newest is None or newest == _latest_snapshot(spark, output_path):
+        return newest
+    upto = int(newest)
+    _fold(spark, output_path, through=upto).write.parquet(f"{output_path}/{_SNAPSHOTS}/upto={upto}")
+    return upto
 
 
 def running_task_counters(

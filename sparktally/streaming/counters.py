@@ -121,10 +121,20 @@ def _latest_snapshot(spark: SparkSession, output_path: str) -> int | None:
         return None
 
 
+def _batches(spark: SparkSession, output_path: str) -> DataFrame:
+    """All per-batch rows; empty before the stream's first batch."""
+    try:
+        return spark.read.schema(_VERSIONED_SCHEMA).parquet(output_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _VERSIONED_SCHEMA)
+
+
 def _fold(spark: SparkSession, output_path: str, through: int | None = None) -> DataFrame:
     """Latest value per key from the newest snapshot and the batches after it."""
     upto = _latest_snapshot(spark, output_path)
-    batches = spark.read.schema(_VERSIONED_SCHEMA).parquet(output_path)
+    batches = _batches(spark, output_path)
     if through is not None:
         batches = batches.where(F.col("batch_id") <= through)
     if upto is not None:
@@ -156,7 +166,7 @@ def snapshot_counters(spark: SparkSession, output_path: str) -> int | None:
     after the snapshot; a batch replayed later with an id up to ``n`` repeats
     rows already folded in. Returns ``n`` (None when there is nothing yet).
     """
-    newest = spark.read.schema(_VERSIONED_SCHEMA).parquet(output_path).agg(F.max("batch_id")).first()[0]
+    newest = _batches(spark, output_path).agg(F.max("batch_id")).first()[0]
     if newest is None or newest == _latest_snapshot(spark, output_path):
         return newest
     upto = int(newest)

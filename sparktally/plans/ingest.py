@@ -93,7 +93,7 @@ def _error_text(err: BaseException) -> str:
 def run_ingestion(
     spark: SparkSession,
     job: str,
-    source: Source,
+    source: Source | DataFrame,
     sink: Sink,
     on_start: Sequence[Hook] = (),
     on_success: Sequence[Hook] = (),
@@ -103,6 +103,9 @@ def run_ingestion(
 ) -> RunReport:
     """Run ``source`` into ``sink`` with counting and hooks, and report the run.
 
+    ``source`` is a DataFrame or a callable that builds one from the session
+    (called after the start hooks, so a failing read is reported as such).
+
     Order: start hooks, read, write (counted in the same pass), success
     hooks. Elapsed time runs from just before the start hooks to just after
     the success hooks. On failure the error hooks all run, the report is
@@ -115,7 +118,8 @@ def run_ingestion(
     try:
         for hook in on_start:
             hook(spark)
-        counted, obs = count_records(source(spark), f"{job}-records-{int(t0 * 1e6)}")
+        table = source if isinstance(source, DataFrame) else source(spark)
+        counted, obs = count_records(table, f"{job}-records-{int(t0 * 1e6)}")
         sink(counted)
         records = observed_records(obs)
         for hook in on_success:

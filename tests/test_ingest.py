@@ -168,3 +168,8 @@ def test_lineitem_round_trip_is_the_same_multiset(spark, scratch):
     assert report.records == original.count() == back.count()
     assert back.schema == original.schema
     assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
+
+
+def test_source_may_be_a_dataframe(spark, scratch):
+    report = run_ingestion(spark, "direct", spark.range(7), path_sink(f"{scratch}/out"))
+    assert (report.status, report.records) == (SUCCEEDED, 7)

@@ -93,26 +93,33 @@ FAMILIES: tuple[Family, ...] = (
 FAMILY_BY_NAME = {f.name: f for f in FAMILIES}
 
 
-def counter_columns(task_events: DataFrame) -> DataFrame:
-    """Narrow per-event view: keys, outcome, the three tags and the I/O values.
+def counter_columns(task_events: DataFrame, families: tuple[Family, ...] = FAMILIES) -> DataFrame:
+    """Narrow per-event view: keys, outcome, and the tags and I/O values ``families`` use.
 
     Events without an end reason are dropped here. Message and error texts are
     cut to their 30-character tags before any shuffle, so long stack traces
-    never leave the scan stage.
+    never leave the scan stage, and columns no family needs are not read.
     """
     outcome = task_outcome(F.col("reason"))
+    tags = {f.tag for f in families}
+    values = [c for c in IO_COLUMNS if any(f.value == c for f in families)]
+    derived = {
+        "host_tag": host_tag(F.col("host")),
+        "message_tag": F.when(outcome == EXCEPTION_FAILURE, metric_tag(failure_message())),
+        "error_tag": F.when(outcome == TASK_FAILED_REASON, error_tag(F.col("error_string"))),
+    }
     return task_events.where(F.col("reason").isNotNull()).select(
         "app_id",
         "task_id",
         outcome.alias("outcome"),
-        host_tag(F.col("host")).alias("host_tag"),
-        F.when(outcome == EXCEPTION_FAILURE, metric_tag(failure_message())).alias("message_tag"),
-        F.when(outcome == TASK_FAILED_REASON, error_tag(F.col("error_string"))).alias("error_tag"),
-        *[F.col(c) for c in IO_COLUMNS],
+        *[expr.alias(name) for name, expr in derived.items() if name in tags],
+        *[F.col(c) for c in values],
     )
 
 
-def distinct_counter_columns(task_events: DataFrame, keep: Column | None = None) -> DataFrame:
+def distinct_counter_columns(
+    task_events: DataFrame, keep: Column | None = None, families: tuple[Family, ...] = FAMILIES
+) -> DataFrame:
     """:func:`counter_columns` with one row per ``(app_id, task_id)``.
 
     Rows sharing ``(app_id, task_id)`` are identical, redelivered copies, so
@@ -120,7 +127,7 @@ def distinct_counter_columns(task_events: DataFrame, keep: Column | None = None)
     (see :mod:`sparktally.operators.events`).
     """
     events = task_events if keep is None else task_events.where(keep)
-    return counter_columns(events).distinct()
+    return counter_columns(events, families).distinct()
 
 
 _OUTCOME_COUNTS = {SUCCESS: "n_success", EXCEPTION_FAILURE: "n_exception", TASK_FAILED_REASON: "n_other"}
@@ -195,7 +202,7 @@ def task_counters(task_events: DataFrame) -> DataFrame:
 def family_counters(task_events: DataFrame, family: str) -> DataFrame:
     """One counter family per application, reading only events that can touch it."""
     fam = FAMILY_BY_NAME[family]
-    return fold_counters(distinct_counter_columns(task_events, fam.keep()), (fam,))
+    return fold_counters(distinct_counter_columns(task_events, fam.keep(), (fam,)), (fam,))
 
 
 def app_elapsed(app_runs: DataFrame) -> DataFrame:

@@ -21,6 +21,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_log_lines")
 
 
+def _log_counters(lines: DataFrame) -> DataFrame:
+    """Counters over task-end lines; a repeated line parses to an identical row,
+    which the counters' own de-duplication drops, so no separate pass is needed."""
+    return counters.task_counters(eventlog.task_end_events(lines))
+
+
 def task_event_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat task-end rows parsed from event-log lines."""
     return eventlog.task_event_source(_lines(spark, tables_dir))
@@ -37,7 +43,7 @@ def eventlog_task_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the metrics folder read back.
     """
     path = new_dir(spark, "eventlog-metrics")
-    write_metrics(counters.task_counters(eventlog.task_event_source(_lines(spark, tables_dir))), path)
+    write_metrics(_log_counters(_lines(spark, tables_dir)), path)
     return read_metrics(spark, path)
 
 
@@ -49,9 +55,7 @@ def eventlog_publish_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir)
     path = new_dir(spark, "eventlog-published")
-    metrics = counters.task_counters(eventlog.task_event_source(lines)).unionByName(
-        counters.app_elapsed(eventlog.app_run_source(lines))
-    )
+    metrics = _log_counters(lines).unionByName(counters.app_elapsed(eventlog.app_run_source(lines)))
     write_metrics(metrics, path)
     return read_metrics(spark, path)
 

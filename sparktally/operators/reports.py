@@ -29,8 +29,9 @@ from sparktally.operators.events import EVENT_KEY
 DISTINCT_RSD = 0.01
 
 # Accuracy of percentile_approx: the rank error is at most 1/accuracy of the
-# group size.
-PERCENTILE_ACCURACY = 10_000
+# group size (0.1%, ten times inside a 1% tolerance). Summary memory per group
+# grows with the accuracy, which matters when there are many groups.
+PERCENTILE_ACCURACY = 1_000
 
 
 def _valid(task_events: DataFrame, *columns) -> DataFrame:

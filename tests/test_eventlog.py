@@ -92,3 +92,18 @@ def test_ingested_tables_feed_the_batch_jobs(spark, scratch):
     assert sorted(map(tuple, task_counters(task_events).collect())) == sorted(
         map(tuple, task_counters(task_event_source(lines)).collect()))
     assert spark.read.parquet(f"{scratch}/history").count() == 2
+
+
+def test_cause_without_message_gives_an_empty_tag(spark):
+    # A made-up exception whose direct cause carries no message.
+    end = {"Event": "SparkListenerTaskEnd",
+           "Task End Reason": {"Reason": "ExceptionFailure", "Description": "outer",
+                               "Full Stack Trace": "java.lang.RuntimeException: outer\n"
+                                                   "Caused by: java.lang.NullPointerException\n"
+                                                   "Caused by: java.io.IOException: deeper\n"},
+           "Task Info": {"Task ID": 9, "Host": "w9.example.com"}}
+    lines = spark.createDataFrame([(PATH, 1, json.dumps(end))], "file_path string, line_no bigint, line string")
+    row = task_event_source(lines).first()
+    assert row.has_cause and row.cause_message is None
+    keys = {r.key for r in task_counters(task_event_source(lines)).collect()}
+    assert "TaskStatus_ExceptionFailureMsg." in keys

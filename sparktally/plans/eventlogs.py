@@ -55,7 +55,9 @@ def eventlog_publish_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir)
     path = new_dir(spark, "eventlog-published")
-    metrics = _log_counters(lines).unionByName(counters.app_elapsed(eventlog.app_run_source(lines)))
+    metrics = _log_counters(lines).unionByName(
+        counters.app_elapsed(eventlog.app_run_source(lines, every_app=False))
+    )
     write_metrics(metrics, path)
     return read_metrics(spark, path)
 
@@ -94,7 +96,7 @@ def eventlog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eventlog_app_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration gauges of applications whose log shows both start and end."""
-    return counters.app_elapsed(eventlog.app_run_source(_lines(spark, tables_dir)))
+    return counters.app_elapsed(eventlog.app_run_source(_lines(spark, tables_dir), every_app=False))
 
 
 def eventlog_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -254,13 +254,27 @@ def task_event_source(lines: DataFrame, path_column: str = "file_path", line_col
     return task_end_events(lines, path_column, line_column).distinct()
 
 
-def app_run_source(lines: DataFrame, path_column: str = "file_path", line_column: str = "line") -> DataFrame:
+def app_run_source(
+    lines: DataFrame,
+    path_column: str = "file_path",
+    line_column: str = "line",
+    every_app: bool = True,
+) -> DataFrame:
     """One row per application with a readable line: driver host, start and end ms.
 
-    Every line is parsed with a small schema (event name, timestamp and
+    Lines are parsed with a small schema (event name, timestamp and
     properties), and the three events of interest are folded per application
-    with min/max, which repeated lines cannot change.
+    with min/max, which repeated lines cannot change. With ``every_app`` every
+    line is parsed, so that an application whose log has none of those events
+    still gets a row; without it only lines naming one of the three events
+    are parsed (enough for duration gauges, which need a start and an end).
     """
+    if not every_app:
+        line = F.col(line_column)
+        named = line.contains('"' + ENV_UPDATE + '"') | line.contains('"' + APP_START + '"') | line.contains(
+            '"' + APP_END + '"'
+        )
+        lines = lines.where(named)
     event = F.col("ev.Event")
     host = F.when(event == ENV_UPDATE, F.col("ev")["Spark Properties"]["spark.driver.host"])
     return (

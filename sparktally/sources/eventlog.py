@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.functions.tags import EXCEPTION_FAILURE, SUCCESS
+from sparktally.sources.tables import single_json_value
 
 TASK_END = "SparkListenerTaskEnd"
 APP_START = "SparkListenerApplicationStart"
@@ -109,9 +110,14 @@ def _parse(line: Column, schema: T.StructType) -> Column:
 def _is_object(line: Column, parsed: Column) -> Column:
     """True when the line is one JSON object: it parsed, nothing was corrupt and
     the text ends with the closing brace (a parser stops at the first object
-    and would otherwise accept trailing text). Two objects written back to
-    back are not detected."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & F.btrim(line, F.lit(" \t\r\n")).endswith("}")
+    and would otherwise accept trailing text), and it is not two objects
+    written back to back."""
+    return (
+        parsed.isNotNull()
+        & parsed[CORRUPT].isNull()
+        & F.btrim(line, F.lit(" \t\r\n")).endswith("}")
+        & single_json_value(line)
+    )
 
 
 def _parsed_lines(lines: DataFrame, line_column: str, schema: T.StructType, *keep: Column) -> DataFrame:

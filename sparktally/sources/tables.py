@@ -96,10 +96,24 @@ def json_files(
     return reader.json(path)
 
 
+def single_json_value(text: Column) -> Column:
+    """False for two JSON objects glued together, as a lost line break leaves them.
+
+    Text in which a closing brace is directly followed by an opening one
+    (``}{`` or ``} {``) is checked exactly, by reading it as the only element
+    of an array; those substring tests are cheap, so other text is not parsed
+    a second time. Values separated by other text (such as a comma) are not
+    caught.
+    """
+    glued = text.contains("}{") | text.contains("} {")
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return ~glued | F.coalesce(whole, F.lit(False))
+
+
 def _is_one_object(text: Column) -> Column:
-    """The text, without surrounding JSON white space, opens and closes one object."""
+    """The text, without surrounding JSON white space, is exactly one object."""
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    return trimmed.startswith("{") & trimmed.endswith("}") & single_json_value(text)
 
 
 def json_source(
@@ -114,8 +128,8 @@ def json_source(
     A text that is present but parses to nothing (for example an empty
     string), or that does not end where its object ends (trailing text,
     which the parser would skip), is treated as corrupt as well, so no
-    malformed input is silently accepted. Two objects written back to back
-    are not detected.
+    malformed input is silently accepted; so is text holding two objects
+    back to back.
     """
     keep = list(keep)
     fields = [f.name for f in as_struct(schema).fields]

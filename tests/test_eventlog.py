@@ -48,11 +48,12 @@ def test_task_ends_flatten(spark):
 def test_repeated_and_broken_lines(spark):
     # Made-up damage: a verbatim repeat, an empty line, a truncated object and trailing text.
     repeat = json.dumps(LOG[2])
-    extra = [repeat, "", repeat[:40], json.dumps(LOG[3]) + " trailing", "  " + json.dumps(LOG[4]) + "  "]
+    extra = [repeat, "", repeat[:40], json.dumps(LOG[3]) + " trailing", "  " + json.dumps(LOG[4]) + "  ",
+             json.dumps(LOG[2]) + json.dumps(LOG[5])]
     lines = _lines(spark, extra)
     assert task_event_source(lines).count() == 3
     bad = sorted(r.line_no for r in bad_lines(lines).collect())
-    assert bad == [8, 9, 10]
+    assert bad == [8, 9, 10, 12]
 
 
 def test_app_run_and_gauge(spark):

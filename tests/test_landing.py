@@ -21,7 +21,8 @@ def test_json_payloads(spark):
     # Made-up payloads: good, extra field, wrong type, truncated, bare word, null, empty.
     rows = [(1, '{"k":1,"src":"web ","v":9.3}'), (2, '{"k":2,"src":"app","v":1,"x":{"y":1}}'),
             (3, '{"k":"3","src":"web","v":2.5}'), (4, '{"k":4,"src"'), (5, "brisk"), (6, None), (7, ""),
-            (8, '{"k":8} trailing'), (9, '\t{"k":9}\n')]
+            (8, '{"k":8} trailing'), (9, '\t{"k":9}\n'), (10, '{"k":10}{"k":2}'),
+            (11, '{"k":11,"src":"a} {b"}')]
     df = spark.createDataFrame(rows, "record_id bigint, payload string")
     got = {r.record_id: r for r in json_source(df, "payload", landing.PAYLOAD_SCHEMA, keep=["record_id"]).collect()}
     assert tuple(got[1])[1:] == (1, "web ", 9.3, None)
@@ -33,6 +34,8 @@ def test_json_payloads(spark):
     assert tuple(got[7])[1:] == (None, None, None, "")
     assert tuple(got[8])[1:] == (None, None, None, '{"k":8} trailing')
     assert tuple(got[9])[1:] == (9, None, None, None)
+    assert tuple(got[10])[1:] == (None, None, None, '{"k":10}{"k":2}')
+    assert tuple(got[11])[1:] == (11, "a} {b", None, None)
 
 
 def test_split_payloads_keeps_null_payloads_good(spark):

@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from sparktally.operators.history import failure_streaks, last_successful_run, run_history_summary
 
 COLUMNS = ("run_id bigint, job string, status string, records bigint, elapsed_ms bigint, error string, "
@@ -74,3 +77,22 @@ def test_latest_status_and_last_success(spark):
             assert last_ok[job].run_id == ok[-1][0]
         else:
             assert job not in last_ok
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    runs=st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 30), st.booleans()),
+        min_size=1, max_size=80,
+    ),
+    partitions=st.integers(1, 7),
+)
+def test_failure_streaks_on_random_histories(spark, runs, partitions):
+    base = dt.datetime(2026, 11, 1)
+    # Made-up runs: (job, minute offset, failed); offsets repeat so ties fall back to run_id.
+    rows = [(i + 1, job, "failed" if failed else "succeeded", None, 1, f"e{i}" if failed else None,
+             base + dt.timedelta(minutes=m), "h") for i, (job, m, failed) in enumerate(runs)]
+    df = spark.createDataFrame(rows, COLUMNS)
+    got = {r.job: (r.current_streak, r.longest_streak, r.last_error)
+           for r in failure_streaks(df, partitions=partitions).collect()}
+    assert got == _expected_streaks(rows)

@@ -108,3 +108,13 @@ def test_cause_without_message_gives_an_empty_tag(spark):
     assert row.has_cause and row.cause_message is None
     keys = {r.key for r in task_counters(task_event_source(lines)).collect()}
     assert "TaskStatus_ExceptionFailureMsg." in keys
+
+
+def test_gauges_need_only_the_named_lines(spark):
+    from tests.conftest import tables
+
+    for scale in ("sf0.01", "odd"):
+        lines = spark.read.parquet(f"{tables(scale)}/event_log_lines.parquet")
+        full = app_elapsed(app_run_source(lines)).collect()
+        named = app_elapsed(app_run_source(lines, every_app=False)).collect()
+        assert sorted(map(tuple, full)) == sorted(map(tuple, named))

@@ -23,7 +23,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.llm.shared import WORD, read_table, saved
@@ -35,6 +35,10 @@ MOST_COPIES = 3
 _UNSURE = 1e-9
 
 
+def word_count() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Per source: source, source_size and target.
 
@@ -103,11 +107,10 @@ def _step(chances: np.ndarray, active: list[int], move: tuple[float, ...], draw:
 def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     """For each of ``docs`` (doc_id, source, text) the words that the mix takes of it.
 
-    Returns doc_id, source, size, source_size, target and taken. ``taken`` is a
-    multiple of ``size``: 0 to 3 copies of the document.
+    Returns doc_id, source, size, source_size, target, taken and copies. ``taken`` is
+    ``copies`` times ``size``.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
     sizes = saved(sizes, "sizes")
     targets = source_targets(sizes).withColumn("source_key", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
     rows = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -128,8 +131,9 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     result = decided[0]
     for more in decided[1:]:
         result = result.unionByName(more)
-    taken = (F.col("copies") + F.col("chance").cast("long")) * F.col("size")
-    return result.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    copies = F.col("copies") + F.col("chance").cast("long")
+    taken = (copies * F.col("size")).alias("taken")
+    return result.select("doc_id", "source", "size", "source_size", "target", taken, copies.alias("copies"))
 
 
 def _balanced(rows: DataFrame, blocks: int, level: int, last: bool, seed: int) -> DataFrame:
@@ -151,3 +155,16 @@ def _balanced(rows: DataFrame, blocks: int, level: int, last: bool, seed: int) -
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of each document."""
     return mix(read_table(spark, sf_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` as often as the mix takes them, 0 to 3 times.
+
+    Rows that share doc_id, source and size all take the rounded mean of their draws.
+    """
+    key = F.xxhash64("doc_id", F.isnull("doc_id"), "source", F.isnull("source"), "size").alias("mix_key")
+    drawn = mix(docs).groupBy(key).agg(F.round(F.avg("copies")).cast("int").alias("mix_copies"))
+    sized = docs.withColumn("mix_size", word_count())
+    own = F.xxhash64(F.col("doc_id").cast("long"), F.isnull("doc_id"), F.col("source").cast("string"), F.isnull("source"), "mix_size")
+    mixed = sized.withColumn("mix_key", own).join(saved(drawn, "copies"), "mix_key")
+    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).select(docs.columns)

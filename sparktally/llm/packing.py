@@ -124,5 +124,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
-    docs = read_table(spark, sf_dir, "documents")
+    return pack_documents(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack ``docs`` into sequences of 2048 tokens."""
     return pack(token_pieces(docs, default_tokenizer(), end_id=0, capacity=2048), capacity=2048)

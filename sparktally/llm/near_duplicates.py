@@ -9,8 +9,9 @@ keys from ``2 * m`` bands: the square root of what separate keys would cost.
 2. Classes that share a band on both sides get their keys. Each one is compared with
    the smallest class under the same key, on the full sets.
 3. Where a key still holds classes that these links leave apart, those are compared
-   with each other as well. No pair that shares a key and could join two groups is
-   left out, and large groups of copies, joined in step 2, cost no pairs.
+   with each other as well, if their rarest windows allow it. No pair that shares a
+   key and could join two groups is left out. Large groups of copies, joined in step
+   2, cost no pairs, and neither do loose variants of one text.
 
 A pair at the least similarity misses all keys with a chance below ``MISSED``; more
 similar pairs practically never do.
@@ -30,7 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.llm.components import connected_components
@@ -120,31 +121,64 @@ def _keys(classes: DataFrame, bands: int) -> DataFrame:
     return pairs.select(F.xxhash64("l", "r").alias("key"), "doc_id")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents whose doc_id is in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["id", "shingles"])
+            found = [s.view(np.int64) for s in shingle_sets(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty()).join(wanted, "doc_id", "left_semi")
+    return texts.mapInArrow(sets, "id long, shingles array<long>").dropDuplicates(["id"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full ``sets`` are similar enough."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty()).join(wanted, "doc_id", "left_semi")
-    known = saved(texts.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
-    both = pairs.join(known.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(known.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
     return both.mapInArrow(similar, "a long, b long")
 
 
+def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (doc_id, group) in different groups that can be similar enough.
+
+    Put the shingles of every set in one order, the rarest first. If the first one that
+    two sets share stands too far back in either, too few are left to share. So each
+    set is looked up by its first shingles only, and edited copies of one text, whose
+    own edits come first, do not meet unless they are close.
+    """
+    rows = members.join(sets.withColumnRenamed("id", "doc_id"), "doc_id")
+    rows = rows.select("doc_id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    rows = rows.join(common, "shingle")
+    mine = Window.partitionBy("doc_id")
+    # Shingles that no other set has come first; they were dropped by the join.
+    place = F.col("n") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("docs", "shingle"))
+    rows = rows.withColumn("place", place).where(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n"))
+    rows = saved(rows.select("shingle", "doc_id", "group", "n", "place"), "prefixes")
+
+    # The largest group under a shingle needs no comparison within itself.
+    largest = rows.groupBy("shingle", "group").count().groupBy("shingle")
+    largest = largest.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    one = rows.join(largest, "shingle").where("group <> largest").select("shingle", F.col("doc_id").alias("x"), F.col("group").alias("g"), "n", F.col("place").alias("i"))
+    other = rows.toDF("shingle", "y", "h", "m", "j")
+    shared = 1 + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    near = (100 + percent) * shared >= percent * (F.col("n") + F.col("m"))
+    pairs = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("g") != F.col("h")) & near)
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _size_allows(percent: int) -> Column:
     """Sets of too different sizes cannot be similar enough."""
     return 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
@@ -167,17 +201,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     centres = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last").drop("last")
     pairs = keys.join(centres, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
     tried = saved(_of_like_size(pairs, sizes, percent), "pairs")
-    links = saved(_confirmed(tried, docs, percent), "links")
+    members = keys.join(centres, "key").select("doc_id").distinct()
+    sets = saved(_full_sets(docs, members), "shingles")
+    links = saved(_confirmed(tried, sets, percent), "links")
 
     groups = connected_components(links)
     placed = keys.join(groups, keys["doc_id"] == groups["node"], "left")
     placed = placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     split = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("key")
-    placed = saved(placed.join(split, "key"), "placed")
-    one, other = placed.toDF("key", "a", "g"), placed.toDF("key", "b", "h")
-    apart = one.join(other, "key").where("a < b and g <> h").select("a", "b").distinct()
-    apart = apart.join(tried, ["a", "b"], "left_anti")
-    more = _confirmed(saved(_of_like_size(apart, sizes, percent), "pairs"), docs, percent)
+    members = placed.join(split, "key").select("doc_id", "group").distinct()
+    apart = _apart(members, sets, percent).join(tried, ["a", "b"], "left_anti")
+    more = _confirmed(saved(apart, "pairs"), sets, percent)
 
     # Rows that share a doc_id but not a text are one node.
     same = found.where("set_id is not null").join(classes.select("set_id", F.col("doc_id").alias("a")), "set_id")

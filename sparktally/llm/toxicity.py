@@ -70,19 +70,21 @@ def telling_words(words: DataFrame, least_docs: int = 3) -> list[str]:
     return [row["word"] for row in rows.orderBy(F.desc("clear"), "word").limit(FEATURES).collect()]
 
 
-def fit(held: np.ndarray, grades: np.ndarray, steps: int = 2000, rate: float = 0.5, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+def fit(held: np.ndarray, grades: np.ndarray, steps: int = 1000, rate: float = 0.5, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for rows of 0 and 1 and their grades, by gradient descent.
 
     Each threshold gives a yes-or-no question, whether the grade is above it, and
-    the weights answer all of them together.
+    the weights answer all of them together. Equal rows are counted, not repeated.
     """
+    rows, counts = np.unique(np.column_stack([held, grades]), axis=0, return_counts=True)
+    held, grades, share = rows[:, :-1].astype(float), rows[:, -1], counts / counts.sum()
     weights, thresholds = np.zeros(held.shape[1]), np.arange(1.0, GRADES + 1)
     above = grades[:, None] > np.arange(GRADES)
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(thresholds)
     for _ in range(steps):
-        off = 1 / (1 + np.exp(thresholds - (held @ weights)[:, None])) - above
-        speed_w = 0.9 * speed_w - rate * (held.T @ off.sum(1) / len(held) + decay * weights)
-        speed_t = 0.9 * speed_t + rate * off.mean(0)
+        off = (1 / (1 + np.exp(thresholds - (held @ weights)[:, None])) - above) * share[:, None]
+        speed_w = 0.9 * speed_w - rate * (held.T @ off.sum(1) + decay * weights)
+        speed_t = 0.9 * speed_t + rate * off.sum(0)
         weights, thresholds = weights + speed_w, np.maximum.accumulate(thresholds + speed_t)
     return weights, thresholds
 

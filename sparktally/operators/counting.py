@@ -25,13 +25,13 @@ def count_records(df: DataFrame, name: str | None = None) -> tuple[DataFrame, Ob
     return df.observe(obs, F.count(F.lit(1)).alias("records")), obs
 
 
-def observed_records(obs: Observation, timeout_s: float = 300.0) -> int:
-    """The count collected by ``obs``, waiting at most ``timeout_s`` seconds.
+def observed_records(obs: Observation, timeout_s: float | None = None) -> int:
+    """The count collected by ``obs``.
 
     Call it only after the sink's action returned. The count arrives through
-    Spark's listener bus, normally at once; a sink that ran no action never
-    fills the observation, so the wait is bounded (generously, so that a busy
-    bus does not turn a finished write into a failure) and then raises.
+    Spark's listener bus, normally at once. A sink that ran no action never
+    fills the observation; give ``timeout_s`` to stop waiting for one with a
+    ``TimeoutError``.
     """
     result: dict = {}
 
@@ -47,5 +47,5 @@ def observed_records(obs: Observation, timeout_s: float = 300.0) -> int:
     if "error" in result:
         raise result["error"]
     if "value" not in result:
-        raise TimeoutError("the sink returned without running a Spark action on its input")
+        raise TimeoutError(f"no record count arrived within {timeout_s} s")
     return int(result["value"])

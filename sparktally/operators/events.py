@@ -118,3 +118,16 @@ def orphan_task_events(task_events: DataFrame, app_runs: DataFrame) -> DataFrame
         .agg(F.count(F.lit(1)).alias("events"), F.min("launch_time").alias("first_launch"))
     )
     return per_app.join(app_runs.select("app_id"), "app_id", "left_anti")
+
+
+def latest_records(records: DataFrame, key: str, time: str) -> DataFrame:
+    """One whole row for each ``key``: the latest by ``time``.
+
+    Of rows that tie, the one with the fewest null columns stays, then the one whose
+    JSON form comes last, so that the choice depends neither on the order of rows nor
+    on the run. The aggregation keeps one row a key before it shuffles.
+    """
+    row = F.struct(*records.columns)
+    nulls = sum((F.isnull(c).cast("int") for c in records.columns), F.lit(0))
+    rank = F.struct(F.col(time), -nulls, F.to_json(row, {"ignoreNullFields": "false"}))
+    return records.groupBy(F.col(key).alias("_key")).agg(F.max_by(row, rank).alias("_row")).select("_row.*")

@@ -71,38 +71,34 @@ def approx_run_elapsed_quantiles(history: DataFrame) -> DataFrame:
     )
 
 
-def _successes_through(history: DataFrame, partitions: int) -> DataFrame:
-    """Each run with ``st``: the number of successes at or before it in global order.
-
-    Runs are range-partitioned on ``(job, started_at, run_id)``, so every
-    partition holds a contiguous, similarly sized slice of the order even
-    when one job dominates. A window over each slice gives the running count
-    inside it; adding the successes of all earlier slices (a table with one
-    row per partition, so it is broadcast) makes the count global.
+def _successes_through(history: DataFrame) -> DataFrame:
+    """Each run with ``st``: the number of its job's successes at or before it.
+
+    Runs are counted within slices, one for each job and day, so a job with very
+    many runs is spread over many tasks. The successes of a job's earlier days,
+    of which there is one row a day, are added to that.
     """
-    ranged = (
-        history.select(
-            "job", "started_at", "run_id", (F.col("status") == FAILED).alias("failed")
-        )
-        .repartitionByRange(partitions, "job", "started_at", "run_id")
-        .withColumn("slice", F.spark_partition_id())
-        .withColumn("success", F.when(F.col("failed"), 0).otherwise(1))
-    )
-    within = Window.partitionBy("slice").orderBy("job", "started_at", "run_id").rowsBetween(
+    runs = history.select(
+        "job",
+        F.date_trunc("day", "started_at").alias("day"),
+        "started_at",
+        "run_id",
+        (F.col("status") == FAILED).alias("failed"),
+    ).withColumn("success", F.when(F.col("failed"), 0).otherwise(1))
+    within = Window.partitionBy("job", "day").orderBy("started_at", "run_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = ranged.withColumn("local_st", F.sum("success").over(within))
-    per_slice = ranged.groupBy("slice").agg(F.sum("success").alias("n"))
-    offsets = per_slice.select(
-        "slice",
-        (F.sum("n").over(Window.orderBy("slice")) - F.col("n")).alias("offset"),
-    )
-    return local.join(F.broadcast(offsets), "slice").select(
-        "job", "started_at", "run_id", "failed", (F.col("local_st") + F.col("offset")).alias("st")
+    per_day = runs.groupBy("job", "day").agg(F.sum("success").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("job").orderBy("day")) - F.col("n")
+    offsets = per_day.select("job", "day", earlier.alias("offset"))
+    return (
+        runs.withColumn("local_st", F.sum("success").over(within))
+        .join(offsets, ["job", "day"])
+        .select("job", "started_at", "run_id", "failed", (F.col("local_st") + F.col("offset")).alias("st"))
     )
 
 
-def failure_streaks(history: DataFrame, partitions: int | None = None) -> DataFrame:
+def failure_streaks(history: DataFrame) -> DataFrame:
     """Per job: trailing and longest runs of consecutive failures, and the last error.
 
     Runs are ordered by ``started_at`` then ``run_id``. With ``st`` the running
@@ -111,10 +107,8 @@ def failure_streaks(history: DataFrame, partitions: int | None = None) -> DataFr
     last success is the group with the job's largest ``st``. Every step is an
     aggregation, so no job is ever gathered into one task.
     """
-    spark = history.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     islands = (
-        _successes_through(history, n)
+        _successes_through(history)
         .groupBy("job", "st")
         .agg(F.count(F.when(F.col("failed"), 1)).alias("fails"))
     )

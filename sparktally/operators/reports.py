@@ -9,7 +9,9 @@ between tables with one row per application.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.tags import (
@@ -21,7 +23,7 @@ from sparktally.functions.tags import (
     metric_tag,
     task_outcome,
 )
-from sparktally.operators.counters import IO_COLUMNS, distinct_counter_columns, fold_counters, task_counters
+from sparktally.operators.counters import FAMILY_BY_NAME, IO_COLUMNS, distinct_counter_columns, fold_counters, task_counters
 from sparktally.operators.events import EVENT_KEY
 
 # Relative standard deviation asked of HyperLogLog++ for distinct estimates;
@@ -75,11 +77,14 @@ def host_failure_summary(task_events: DataFrame) -> DataFrame:
     )
 
 
-def _exception_messages(task_events: DataFrame) -> DataFrame:
-    """Distinct valid exception failures with their full message (null as '')."""
+def _exception_messages(task_events: DataFrame, narrow: Callable[[Column], Column]) -> DataFrame:
+    """Distinct valid exception failures, with what ``narrow`` makes of the message (null as '').
+
+    Messages are narrowed before the rows are compared, so long texts stay in the scan.
+    """
     return (
         task_events.where(F.col("reason") == EXCEPTION_FAILURE)
-        .select(*EVENT_KEY, F.coalesce(failure_message(), F.lit("")).alias("message"))
+        .select(*EVENT_KEY, narrow(F.coalesce(failure_message(), F.lit(""))).alias("message"))
         .distinct()
     )
 
@@ -91,8 +96,8 @@ def top_failure_messages(task_events: DataFrame, n: int = 10) -> DataFrame:
     ``TakeOrderedAndProject`` over one row per tag.
     """
     top = (
-        _exception_messages(task_events)
-        .groupBy(metric_tag(F.col("message")).alias("message_tag"))
+        _exception_messages(task_events, metric_tag)
+        .groupBy(F.col("message").alias("message_tag"))
         .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("app_id").alias("apps"))
         .orderBy(F.col("events").desc(), F.col("message_tag").asc())
         .limit(n)
@@ -123,7 +128,8 @@ def counter_consistency(task_events: DataFrame, fail: bool = True) -> DataFrame:
     aggregation over their union, so the de-duplicating shuffle runs once and
     is reused, and no join is needed.
     """
-    events = distinct_counter_columns(task_events)
+    families = tuple(FAMILY_BY_NAME[name] for name in ("TaskStatus_ExceptionFailureMsg", "TaskStatus_TaskFailedReasonMsg"))
+    events = distinct_counter_columns(task_events, families=families)
     outcome, key, zero = F.col("outcome"), F.col("key"), F.lit(0).cast("bigint")
 
     def flag(cond):
@@ -138,7 +144,7 @@ def counter_consistency(task_events: DataFrame, fail: bool = True) -> DataFrame:
         zero.alias("exception_msg_total"),
         zero.alias("failure_msg_total"),
     )
-    per_counter = fold_counters(events).select(
+    per_counter = fold_counters(events, families).select(
         "app_id",
         zero.alias("valid_events"),
         zero.alias("successes"),
@@ -196,7 +202,7 @@ def host_tag_collisions(task_events: DataFrame) -> DataFrame:
 def message_tag_collisions(task_events: DataFrame) -> DataFrame:
     """Exception message tags reached by two or more different full messages."""
     return (
-        _exception_messages(task_events.where(F.col("reason").isNotNull()))
+        _exception_messages(task_events.where(F.col("reason").isNotNull()), lambda message: message)
         .groupBy(metric_tag(F.col("message")).alias("message_tag"))
         .agg(F.countDistinct("message").alias("messages"), F.count(F.lit(1)).alias("events"))
         .where(F.col("messages") >= 2)
@@ -214,7 +220,7 @@ def approx_distinct_hosts_per_app(task_events: DataFrame) -> DataFrame:
 def approx_distinct_failure_messages(task_events: DataFrame) -> DataFrame:
     """Estimated distinct exception messages per application, with exact event count."""
     return (
-        _exception_messages(task_events)
+        _exception_messages(task_events, F.xxhash64)
         .groupBy("app_id")
         .agg(
             F.approx_count_distinct("message", DISTINCT_RSD).alias("messages_estimate"),
@@ -275,3 +281,17 @@ def unfinished_apps(app_runs: DataFrame) -> DataFrame:
     return app_runs.where(start | end).select(
         "app_id", "app_name", "user_name", "start_ms", "end_ms", missing.alias("missing")
     )
+
+
+def task_duration_quantiles(task_events: DataFrame) -> DataFrame:
+    """Approximate median and 99th percentile of task duration in milliseconds, per host tag."""
+    took = F.col("finish_time") - F.col("launch_time")
+    part = {unit: F.extract(F.lit(unit), took) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    seconds = part["DAY"] * 86_400 + part["HOUR"] * 3_600 + part["MINUTE"] * 60 + part["SECOND"]
+    q = F.percentile_approx("duration_ms", [0.5, 0.99], PERCENTILE_ACCURACY)
+    return (
+        _valid(task_events.withColumn("duration_ms", F.floor(seconds * 1000)), "host", "duration_ms")
+        .groupBy(host_tag(F.col("host")).alias("host_tag"))
+        .agg(F.count(F.lit(1)).alias("tasks"), q.alias("q"))
+        .select("host_tag", "tasks", F.col("q")[0].cast("bigint").alias("p50_ms"), F.col("q")[1].cast("bigint").alias("p99_ms"))
+    )

@@ -5,7 +5,8 @@ counting rows in the same pass, fires its success hooks and reports itself as
 one row ``job, status, records, elapsed_ms, error``. When a hook, the read or
 the write raises, every error hook runs (even if one of them raises), the
 failed run is reported, and the first error is raised to the caller with the
-report attached. ``records`` is null unless the sink finished.
+report attached as its ``report``. ``records`` is null unless the sink finished.
+Every run logs its outcome, record count and duration.
 
 Rows never enter Python: the count comes from ``DataFrame.observe`` on the
 plan that the sink executes.
@@ -14,6 +15,7 @@ plan that the sink executes.
 from __future__ import annotations
 
 import datetime
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -31,6 +33,8 @@ from sparktally.sources.tables import path_source, read_table
 Hook = Callable[[SparkSession], None]
 Source = Callable[[SparkSession], DataFrame]
 
+log = logging.getLogger(__name__)
+
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
@@ -76,13 +80,9 @@ class RunReport:
         return spark.createDataFrame([self.as_row()], REPORT_SCHEMA)
 
 
-class IngestionError(RuntimeError):
-    """Raised after a failed run has been reported; ``report`` and ``cause`` are kept."""
-
-    def __init__(self, report: RunReport, cause: BaseException):
-        super().__init__(report.error)
-        self.report = report
-        self.cause = cause
+def logging_hook(message: str) -> Hook:
+    """A hook that logs one line: ``message`` and the application's name."""
+    return lambda spark: log.info("%s: %s", spark.conf.get("spark.app.name", ""), message)
 
 
 def _error_text(err: BaseException) -> str:
@@ -100,6 +100,7 @@ def run_ingestion(
     on_error: Sequence[Hook] = (),
     raise_on_error: bool = True,
     report_to: Callable[[RunReport], None] | None = None,
+    count_timeout_s: float = 300.0,
 ) -> RunReport:
     """Run ``source`` into ``sink`` with counting and hooks, and report the run.
 
@@ -109,8 +110,13 @@ def run_ingestion(
     Order: start hooks, read, write (counted in the same pass), success
     hooks. Elapsed time runs from just before the start hooks to just after
     the success hooks. On failure the error hooks all run, the report is
-    made (and handed to ``report_to``), then :class:`IngestionError` is
-    raised unless ``raise_on_error`` is false.
+    made (and handed to ``report_to``), then the first error itself is
+    raised, with the report as its attribute ``report``, unless
+    ``raise_on_error`` is false. Errors of error hooks, and of ``report_to``
+    after a failed run, are logged and never hide the first one.
+
+    A count that has not arrived ``count_timeout_s`` seconds after the write
+    finished is reported as null; the run still succeeds.
     """
     started_at = time.time()
     t0 = time.monotonic()
@@ -121,7 +127,10 @@ def run_ingestion(
         table = source if isinstance(source, DataFrame) else source(spark)
         counted, obs = count_records(table, f"{job}-records-{int(t0 * 1e6)}")
         sink(counted)
-        records = observed_records(obs)
+        try:
+            records = observed_records(obs, count_timeout_s)
+        except TimeoutError as late:
+            log.warning("%s: written, but not counted: %s", job, late)
         for hook in on_success:
             hook(spark)
     except Exception as first:
@@ -130,16 +139,22 @@ def run_ingestion(
                 hook(spark)
             except Exception:
                 # Later error hooks still run and the first error wins.
-                pass
+                log.exception("%s: an error hook failed", job)
         report = RunReport(
             job, FAILED, records, int((time.monotonic() - t0) * 1000), _error_text(first), started_at
         )
+        log.error("%s: failed after %d ms: %s", job, report.elapsed_ms, report.error)
         if report_to is not None:
-            report_to(report)
+            try:
+                report_to(report)
+            except Exception:
+                log.exception("%s: the failed run could not be reported", job)
         if raise_on_error:
-            raise IngestionError(report, first) from first
+            first.report = report
+            raise
         return report
     report = RunReport(job, SUCCEEDED, records, int((time.monotonic() - t0) * 1000), None, started_at)
+    log.info("%s: %s records in %d ms", job, report.records, report.elapsed_ms)
     if report_to is not None:
         report_to(report)
     return report

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktally.operators.events import latest_records
 from sparktally.operators.schema import apply_schema as bind_schema
 from sparktally.operators.sinks import path_sink, preview_sink as show_preview
 from sparktally.plans.ingest import HISTORY_SCHEMA
@@ -130,3 +131,8 @@ PREVIEW_SINK_SQL = (
     )
     + " FROM (SELECT * FROM run_history ORDER BY run_id LIMIT 20)"
 )
+
+
+def landing_latest_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current version of each landing record."""
+    return latest_records(read_table(spark, sf_dir, "landing_records"), "record_id", "received_at")

@@ -370,3 +370,8 @@ FROM app_runs r LEFT JOIN (
   FROM (SELECT DISTINCT * FROM task_events WHERE reason IS NOT NULL) GROUP BY app_id
 ) e USING (app_id)
 """
+
+
+def task_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate task duration quantiles per host tag, to spot slow machines."""
+    return reports.task_duration_quantiles(read_table(spark, sf_dir, "task_events"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.functions.tags import EXCEPTION_FAILURE, SUCCESS
-from sparktally.sources.tables import single_json_value
+from sparktally.sources.tables import STRICT_JSON, single_json_value
 
 TASK_END = "SparkListenerTaskEnd"
 APP_START = "SparkListenerApplicationStart"
@@ -104,17 +104,18 @@ def app_id_from_path(path: Column | str) -> Column:
 
 
 def _parse(line: Column, schema: T.StructType) -> Column:
-    return F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
 
 
 def _is_object(line: Column, parsed: Column) -> Column:
-    """True when the line is one JSON object: it parsed, nothing was corrupt and
-    the text ends with the closing brace (a parser stops at the first object
-    and would otherwise accept trailing text), and it is not two objects
-    written back to back."""
+    """True when the line is one JSON object and nothing else.
+
+    A field of an unexpected type also counts as corrupt for the parser. Such a
+    line is read once more without a schema: if it is valid, it stays and only
+    that field is null."""
     return (
         parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
+        & (parsed[CORRUPT].isNull() | F.try_parse_json(line).isNotNull())
         & F.btrim(line, F.lit(" \t\r\n")).endswith("}")
         & single_json_value(line)
     )

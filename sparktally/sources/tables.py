@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +76,7 @@ def parse_json(
     schema = as_struct(schema)
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType(), True)])
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column})
+    return F.from_json(col, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column, **STRICT_JSON})
 
 
 def json_files(
@@ -96,18 +99,31 @@ def json_files(
     return reader.json(path)
 
 
+# What a strict parser rejects but Spark's accepts by default.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def single_json_value(text: Column) -> Column:
-    """False for two JSON objects glued together, as a lost line break leaves them.
+    """Whether text that starts with a JSON object holds nothing after it.
+
+    A parser stops at the end of the first object. The text is therefore read
+    again as the first element of an array of two, unless its first closing
+    brace is its last character: then nothing can follow.
+    """
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return (F.instr(trimmed, "}") == F.length(trimmed)) | F.coalesce(alone, F.lit(False))
+
+
+def _not_text(text: Column, name: str) -> Column:
+    """Whether field ``name`` of a JSON object holds something other than text or null.
 
-    Text in which a closing brace is directly followed by an opening one
-    (``}{`` or ``} {``) is checked exactly, by reading it as the only element
-    of an array; those substring tests are cheap, so other text is not parsed
-    a second time. Values separated by other text (such as a comma) are not
-    caught.
+    Spark turns any value into text. Only texts in which the field's name is
+    followed by something unquoted are parsed again to find out.
     """
-    glued = text.contains("}{") | text.contains("} {")
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return ~glued | F.coalesce(whole, F.lit(False))
+    suspicious = text.rlike(f'"{re.escape(name)}"\\s*:\\s*(?!null)[^"\\s]')
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$['{name}']", "variant"))
+    return F.when(suspicious, ~F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID")).otherwise(F.lit(False))
 
 
 def _is_one_object(text: Column) -> Column:
@@ -128,8 +144,8 @@ def json_source(
     A text that is present but parses to nothing (for example an empty
     string), or that does not end where its object ends (trailing text,
     which the parser would skip), is treated as corrupt as well, so no
-    malformed input is silently accepted; so is text holding two objects
-    back to back.
+    malformed input is silently accepted. A text field that holds a number or
+    another value is null, and the whole text is kept as corrupt.
     """
     keep = list(keep)
     fields = [f.name for f in as_struct(schema).fields]
@@ -142,11 +158,15 @@ def json_source(
     )
     text, parsed = F.col("__text"), F.col("__json")
     whole = text.isNull() | _is_one_object(text)
+    texts = {f.name for f in as_struct(schema).fields if isinstance(f.dataType, T.StringType)}
+    mistyped = {name: _not_text(text, name) for name in sorted(texts)}
+    values = {name: F.when(whole & ~mistyped.get(name, F.lit(False)), parsed[name]) for name in fields}
+    any_mistyped = functools.reduce(operator.or_, mistyped.values(), F.lit(False))
     return df.select(F.inline(F.array(row))).select(
         *keep,
-        *[F.when(whole, parsed[name]).alias(name) for name in fields],
+        *[value.alias(name) for name, value in values.items()],
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(parsed.isNull() | ~whole, text)
+        .when(parsed.isNull() | ~whole | any_mistyped, text)
         .otherwise(parsed[corrupt_column])
         .alias(corrupt_column),
     )

@@ -4,16 +4,11 @@ Counters never expire, so their state is one row per ``(app_id, key)`` —
 bounded by applications times tags, not by events. Removing redelivered
 copies needs per-event state keyed by ``(app_id, task_id)``:
 
-* by default (``dedup_delay=None``) the keys are kept for good, which is
-  exact whatever order events arrive in; the state grows with the number of
-  events, so these streams keep their state in RocksDB (off the JVM heap)
-  unless told otherwise;
-* with ``dedup_delay`` set, ``dropDuplicatesWithinWatermark`` on the arrival
-  time keeps each key only that long. A copy arriving within the delay is
-  dropped by the state and a later one is behind the watermark and dropped as
-  late. This is exact only when the source delivers events in arrival order
-  (give or take the delay): an original that is further behind is dropped
-  too.
+the keys are kept for good, which is exact whatever order events arrive in. The
+state grows with the number of events, so these streams keep it in RocksDB (off
+the JVM heap) unless told otherwise. Events are narrowed to their tags and values
+first, so state and shuffles hold no message texts, and events without an end
+reason take no state.
 
 Updated counters are appended by ``foreachBatch`` to one folder per
 micro-batch (``batch_id=<n>``). A batch replayed after a failure recomputes the
@@ -25,6 +20,7 @@ snapshot, after which reads skip the older batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from contextlib import contextmanager
 
@@ -38,16 +34,9 @@ from sparktally.operators.counters import METRICS_SCHEMA, app_elapsed, counter_c
 from sparktally.sources.eventlog import task_end_events
 
 
-def _drop_copies(events: DataFrame, time_column: str, dedup_delay: str | None) -> DataFrame:
-    """One row per ``(app_id, task_id)`` across micro-batches (see the module notes)."""
-    if dedup_delay is None:
-        return events.dropDuplicates(["app_id", "task_id"])
-    # Watermarks need a zoned timestamp; stored times may have no zone.
-    return (
-        events.withColumn("_arrival", F.col(time_column).cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicatesWithinWatermark(["app_id", "task_id"])
-    )
+def _current_totals(events: DataFrame) -> DataFrame:
+    """The counters of a stream of task events, each ``(app_id, task_id)`` counted once."""
+    return fold_counters(counter_columns(events).dropDuplicates(["app_id", "task_id"]))
 
 
 # State kept per event can grow large; RocksDB keeps it off the JVM heap.
@@ -108,13 +97,20 @@ def _versioned_writer(output_path: str):
 
 _VERSIONED_SCHEMA = T.StructType(list(METRICS_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
 _SNAPSHOTS = "_snapshots"
+_SNAPSHOTS_DONE = "_snapshots_done"
+_DONE_SCHEMA = "upto bigint, snapshot string"
+
 
+def _latest_snapshot(spark: SparkSession, output_path: str) -> tuple[int, str] | None:
+    """Last batch id and name of the newest complete snapshot, or None.
 
-def _latest_snapshot(spark: SparkSession, output_path: str) -> int | None:
-    """The newest snapshot's last batch id, or None when there is none yet."""
+    A snapshot is listed only once all of it is written, so one that broke off
+    is never read.
+    """
     try:
-        snaps = spark.read.schema("value bigint, upto bigint").parquet(f"{output_path}/{_SNAPSHOTS}")
-        return snaps.agg(F.max("upto")).first()[0]
+        done = spark.read.schema(_DONE_SCHEMA).parquet(f"{output_path}/{_SNAPSHOTS_DONE}")
+        newest = done.agg(F.max(F.struct("upto", "snapshot")).alias("s")).first()["s"]
+        return None if newest is None else (newest["upto"], newest["snapshot"])
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -133,16 +129,16 @@ def _batches(spark: SparkSession, output_path: str) -> DataFrame:
 
 def _fold(spark: SparkSession, output_path: str, through: int | None = None) -> DataFrame:
     """Latest value per key from the newest snapshot and the batches after it."""
-    upto = _latest_snapshot(spark, output_path)
+    newest = _latest_snapshot(spark, output_path)
     batches = _batches(spark, output_path)
     if through is not None:
         batches = batches.where(F.col("batch_id") <= through)
-    if upto is not None:
+    if newest is not None:
+        upto, name = newest
         snapshot = (
-            spark.read.schema("app_id string, key string, value bigint, upto bigint")
-            .parquet(f"{output_path}/{_SNAPSHOTS}")
-            .where(F.col("upto") == upto)
-            .select("app_id", "key", "value", F.col("upto").alias("batch_id"))
+            spark.read.schema(METRICS_SCHEMA)
+            .parquet(f"{output_path}/{_SNAPSHOTS}/{name}")
+            .select("app_id", "key", "value", F.lit(upto).cast("bigint").alias("batch_id"))
         )
         batches = snapshot.unionByName(batches.where(F.col("batch_id") > upto))
     return batches.groupBy("app_id", "key").agg(F.max_by("value", "batch_id").alias("value"))
@@ -160,17 +156,21 @@ def current_counters(spark: SparkSession, output_path: str) -> DataFrame:
 def snapshot_counters(spark: SparkSession, output_path: str) -> int | None:
     """Fold the current counters into a snapshot that later reads start from.
 
-    Writes ``<output_path>/_snapshots/upto=<n>``, where ``n`` is the newest
-    batch written so far; nothing is deleted, older batches are simply no
+    Writes a new folder under ``<output_path>/_snapshots`` and then lists it as
+    complete, up to ``n``, the newest batch written so far; nothing is deleted, older batches are simply no
     longer read. Batches that land meanwhile are newer than ``n`` and read
     after the snapshot; a batch replayed later with an id up to ``n`` repeats
     rows already folded in. Returns ``n`` (None when there is nothing yet).
     """
     newest = _batches(spark, output_path).agg(F.max("batch_id")).first()[0]
-    if newest is None or newest == _latest_snapshot(spark, output_path):
+    last = _latest_snapshot(spark, output_path)
+    if newest is None or (last is not None and newest == last[0]):
         return newest
     upto = int(newest)
-    _fold(spark, output_path, through=upto).write.parquet(f"{output_path}/{_SNAPSHOTS}/upto={upto}")
+    name = f"upto-{upto}-{uuid.uuid4().hex[:12]}"
+    _fold(spark, output_path, through=upto).write.parquet(f"{output_path}/{_SNAPSHOTS}/{name}")
+    done = spark.createDataFrame([(upto, name)], _DONE_SCHEMA)
+    done.coalesce(1).write.mode("append").parquet(f"{output_path}/{_SNAPSHOTS_DONE}")
     return upto
 
 
@@ -180,7 +180,6 @@ def running_task_counters(
     schema: T.StructType,
     checkpoint_path: str,
     output_path: str,
-    dedup_delay: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
     source_options: Mapping[str, str] | None = None,
@@ -196,8 +195,7 @@ def running_task_counters(
     ``state_store`` names another provider (``None``: Spark's default).
     """
     raw = spark.readStream.schema(schema).options(**dict(source_options or {})).parquet(source_path)
-    events = _drop_copies(raw, "received_at", dedup_delay)
-    totals = fold_counters(counter_columns(events))
+    totals = _current_totals(raw)
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
@@ -240,7 +238,6 @@ def running_eventlog_counters(
     logs_path: str,
     checkpoint_path: str,
     output_path: str,
-    dedup_delay: str | None = None,
     available_now: bool = False,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -251,8 +248,12 @@ def running_eventlog_counters(
 
     Every file under ``logs_path`` (searched recursively) is read once. A
     repeated task-end line, also one that spills into the next rolled file of
-    the same log, is recognised by ``(app_id, task_id)``; with
-    ``dedup_delay`` the keys are kept only that long after the file landed.
+    the same log, is recognised by ``(app_id, task_id)``.
+
+    A file is read once, when it is first seen, so ``logs_path`` must be a
+    folder that logs are moved to when they are complete. Of a folder that
+    applications write to directly, only single-file logs are safe: those are
+    skipped while their name ends in ``.inprogress``.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -264,12 +265,10 @@ def running_eventlog_counters(
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("value").alias("line"),
-            F.col("_metadata.file_modification_time").alias("landed"),
         )
         .where(~F.col("file_path").endswith(".inprogress"))
     )
-    events = _drop_copies(task_end_events(lines, extra_columns=("landed",)), "landed", dedup_delay)
-    totals = fold_counters(counter_columns(events))
+    totals = _current_totals(task_end_events(lines))
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)

@@ -118,3 +118,15 @@ def test_gauges_need_only_the_named_lines(spark):
         full = app_elapsed(app_run_source(lines)).collect()
         named = app_elapsed(app_run_source(lines, every_app=False)).collect()
         assert sorted(map(tuple, full)) == sorted(map(tuple, named))
+
+
+def test_a_field_of_the_wrong_type_is_null_and_its_event_stays(spark):
+    # Made-up log lines.
+    task = '{"Event":"SparkListenerTaskEnd","Task End Reason":{"Reason":"Success"},"Task Info":{"Task ID":7,"Host":"h"},' \
+           '"Task Metrics":{"Input Metrics":{"Bytes Read":"many","Records Read":3}}}'
+    start = '{"Event":"SparkListenerApplicationStart","Timestamp":"soon"}'
+    lines = spark.createDataFrame([("eventlog_v2_a/events_1_a", task), ("eventlog_v2_b/events_1_b", start)], "file_path string, line string")
+    (event,) = task_event_source(lines).collect()
+    assert (event.task_id, event.host, event.bytes_read, event.records_read) == (7, "h", None, 3)
+    assert {(r.app_id, r.start_ms) for r in app_run_source(lines).collect()} == {("a", None), ("b", None)}
+    assert bad_lines(lines).count() == 0

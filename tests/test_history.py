@@ -52,15 +52,29 @@ def test_failure_streaks_match_brute_force(spark):
     rows = _made_up_history()
     df = spark.createDataFrame(rows, COLUMNS)
     got = {r.job: (r.current_streak, r.longest_streak, r.last_error)
-           for r in failure_streaks(df, partitions=16).collect()}
+           for r in failure_streaks(df).collect()}
     assert got == _expected_streaks(rows)
 
 
-def test_failure_streaks_do_not_depend_on_partitioning(spark):
-    rows = _made_up_history(seed=11, hot_runs=500)
-    df = spark.createDataFrame(rows, COLUMNS).repartition(5)
-    results = [sorted(map(tuple, failure_streaks(df, partitions=n).collect())) for n in (1, 3, 32)]
-    assert results[0] == results[1] == results[2]
+def test_failure_streaks_do_not_depend_on_shuffle_reuse(spark):
+    # Made-up runs: every 293rd run of a job that holds most of them succeeds.
+    runs = spark.range(300_000).selectExpr(
+        "id as run_id", "if(id % 10 = 0, 'small', 'large') as job", "if(id % 293 = 0, 'succeeded', 'failed') as status",
+        "'e' as error", "timestamp_ntz '2026-11-01' + make_interval(0, 0, 0, 0, 0, 0, cast(id as int)) as started_at",
+    )
+    answers = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        answers.append(sorted(map(tuple, failure_streaks(runs.repartition(7)).collect())))
+    spark.conf.unset("spark.sql.exchange.reuse")
+    expected = []
+    for job, ids in (("large", [i for i in range(300_000) if i % 10]), ("small", range(0, 300_000, 10))):
+        longest = current = 0
+        for i in ids:
+            current = 0 if i % 293 == 0 else current + 1
+            longest = max(longest, current)
+        expected.append((job, current, longest, "e"))
+    assert answers == [expected, expected]
 
 
 def test_latest_status_and_last_success(spark):
@@ -85,14 +99,13 @@ def test_latest_status_and_last_success(spark):
         st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 30), st.booleans()),
         min_size=1, max_size=80,
     ),
-    partitions=st.integers(1, 7),
 )
-def test_failure_streaks_on_random_histories(spark, runs, partitions):
+def test_failure_streaks_on_random_histories(spark, runs):
     base = dt.datetime(2026, 11, 1)
     # Made-up runs: (job, minute offset, failed); offsets repeat so ties fall back to run_id.
     rows = [(i + 1, job, "failed" if failed else "succeeded", None, 1, f"e{i}" if failed else None,
              base + dt.timedelta(minutes=m), "h") for i, (job, m, failed) in enumerate(runs)]
     df = spark.createDataFrame(rows, COLUMNS)
     got = {r.job: (r.current_streak, r.longest_streak, r.last_error)
-           for r in failure_streaks(df, partitions=partitions).collect()}
+           for r in failure_streaks(df).collect()}
     assert got == _expected_streaks(rows)

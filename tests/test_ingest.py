@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sparktally.operators.counting import count_records, observed_records
@@ -11,10 +12,10 @@ from sparktally.plans.ingest import (
     FAILED,
     SUCCEEDED,
     HISTORY_SCHEMA,
-    IngestionError,
     append_run_report,
     ingest_tables,
     parquet_ingestion,
+    logging_hook,
     run_ingestion,
 )
 from tests.conftest import tables
@@ -97,7 +98,7 @@ def test_failure_paths(spark, scratch, nested, fail, steps, records):
     trace = Trace(fail=fail if fail in ("start", "success", "error 1") else None)
     write_fails = fail in ("write", "error 1")
     reports = []
-    with pytest.raises(IngestionError) as raised:
+    with pytest.raises(Exception) as raised:
         run_ingestion(spark, "demo", _source(trace, nested, fail == "read"),
                       _sink(trace, f"{scratch}/out", write_fails), report_to=reports.append, **trace.hooks())
     assert trace.steps == steps
@@ -173,3 +174,30 @@ def test_lineitem_round_trip_is_the_same_multiset(spark, scratch):
 def test_source_may_be_a_dataframe(spark, scratch):
     report = run_ingestion(spark, "direct", spark.range(7), path_sink(f"{scratch}/out"))
     assert (report.status, report.records) == (SUCCEEDED, 7)
+
+
+def test_the_first_error_itself_is_raised(spark, scratch, caplog):
+    def broken_report(report):
+        raise ValueError("no place to report to")
+
+    with pytest.raises(AnalysisException) as raised:
+        parquet_ingestion(spark, "gone", f"{scratch}/nothing-here", f"{scratch}/out", report_to=broken_report)
+    assert raised.value.report.status == FAILED
+    assert "could not be reported" in caplog.text and "gone: failed after" in caplog.text
+
+
+def test_runs_log_their_outcome(spark, scratch, caplog):
+    def broken_hook(session):
+        raise ValueError("hook broke")
+
+    with caplog.at_level("INFO"):
+        run_ingestion(spark, "fine", lambda s: s.range(7), path_sink(f"{scratch}/fine"), on_start=[logging_hook("started")])
+        run_ingestion(spark, "bad", lambda s: s.range(7), path_sink(f"{scratch}/fine"), on_error=[broken_hook], raise_on_error=False)
+    assert "fine: 7 records in" in caplog.text and ": started" in caplog.text
+    assert "bad: an error hook failed" in caplog.text and "hook broke" in caplog.text
+
+
+def test_a_late_count_does_not_fail_a_finished_write(spark, scratch):
+    # This sink writes other rows than it is given, so their count never arrives.
+    report = run_ingestion(spark, "late", lambda s: s.range(7), lambda df: spark.range(2).write.parquet(f"{scratch}/late"), count_timeout_s=0.5)
+    assert report.status == "succeeded" and report.records is None

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import types as T
 
+from sparktally.sources.tables import json_source
+from sparktally.operators.events import latest_records
 from sparktally.operators.schema import apply_schema, values_to_rows
 from sparktally.operators.sinks import preview_rows, preview_sink
 from sparktally.plans import landing
@@ -89,3 +91,32 @@ def test_json_files_keep_malformed_lines(spark, scratch):
     assert rows[2].corrupt_record == '{"k": 2, "src"'
     inferred = json_files(spark, f"{scratch}/part.json")
     assert {"k", "src", "v"} <= set(inferred.columns)
+
+
+STRICT = [
+    # text, k, src, v, whether the text is kept as corrupt
+    ('{"k":5,"src":"a","v":1.5}', 5, "a", 1.5, False),
+    ('{"k":5},{"k":6}', None, None, None, True),
+    ('{"k":5} {"k":6}', None, None, None, True),
+    ('{"k":5}],[{"k":6}', None, None, None, True),
+    ("{'k':1}", None, None, None, True),
+    ("NaN", None, None, None, True),
+    ('{"k":5,"src":5}', 5, None, None, True),
+    ('{"k":5,"src":null}', 5, None, None, False),
+    ('{"k":5,"v":"NaN"}', 5, None, None, True),
+    ('{"k":5,"more":{"a":{}}}', 5, None, None, False),
+]
+
+
+def test_json_is_read_strictly(spark):
+    texts = spark.createDataFrame([(t,) for t, *_ in STRICT], "t string")
+    got = json_source(texts, "t", "k bigint, src string, v double", keep=["t"]).collect()
+    assert [tuple(r) for r in got] == [(t, k, src, v, t if bad else None) for t, k, src, v, bad in STRICT]
+
+
+def test_latest_records_keep_whole_rows(spark):
+    rows = [(1, "old", 5, 1), (1, None, 6, 2), (2, "a", None, 3), (2, "a", 1, 3), (3, "x", 1, 1), (3, "x", 1, 1), (4, "b", 1, 1), (4, "c", 1, 1)]
+    df = spark.createDataFrame(rows, "id int, name string, n int, at int")
+    latest = latest_records(df, "id", "at")
+    assert sorted(map(tuple, latest.collect())) == [(1, None, 6, 2), (2, "a", 1, 3), (3, "x", 1, 1), (4, "c", 1, 1)]
+    assert sorted(map(tuple, latest_records(latest, "id", "at").collect())) == sorted(map(tuple, latest.collect()))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparktally.llm.shared import WORD, read_table, saved
+from sparktally.llm.shared import WORD, carried, read_table, saved
 
 #: Documents balanced together.
 BLOCK_DOCS = 4096
@@ -164,7 +164,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     key = F.xxhash64("doc_id", F.isnull("doc_id"), "source", F.isnull("source"), "size").alias("mix_key")
     drawn = mix(docs).groupBy(key).agg(F.round(F.avg("copies")).cast("int").alias("mix_copies"))
-    sized = docs.withColumn("mix_size", word_count())
+    sized = carried(docs, "doc_id", "source", "text").withColumn("mix_size", word_count())
     own = F.xxhash64(F.col("doc_id").cast("long"), F.isnull("doc_id"), F.col("source").cast("string"), F.isnull("source"), "mix_size")
     mixed = sized.withColumn("mix_key", own).join(saved(drawn, "copies"), "mix_key")
-    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).select(docs.columns)
+    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))).select("row.*")

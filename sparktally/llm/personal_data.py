@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm.shared import read_table, saved
+from sparktally.llm.shared import carried, read_table, saved
 from sparktally.llm.spans import SPANS, span_digest
 
 KINDS = ("email", "ip", "card", "phone")
@@ -189,11 +189,12 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     _, mentions = _saved_entities(docs)
     told = revealing_spans(docs, mentions)
-    found = _all_spans(with_entities(docs).withColumn("row_key", _row_key()), told)
+    found = _all_spans(with_entities(carried(docs, "doc_id", "text")).withColumn("row_key", _row_key()), told)
     found = found.withColumn("text", hidden(F.col("text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

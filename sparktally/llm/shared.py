@@ -26,5 +26,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and each whole row as ``row``, apart from columns that an operator adds."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

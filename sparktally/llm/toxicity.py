@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm.shared import read_table, text_or_empty
+from sparktally.llm.shared import carried, read_table, text_or_empty
 
 GRADES = 3
 #: Labelled documents that the model is trained on, at most.
@@ -135,5 +135,5 @@ def graded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without those that are likely toxic."""
-    graded = grade(docs, train(docs, read_table(spark, sf_dir, "labels")))
-    return graded.where(~F.col("toxic")).select(docs.columns)
+    graded = grade(carried(docs, "text"), train(docs, read_table(spark, sf_dir, "labels")))
+    return graded.where(~F.col("toxic")).select("row.*")

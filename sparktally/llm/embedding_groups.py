@@ -33,8 +33,8 @@ from sparktally.llm.shared import read_table, saved
 TRAINING_VECTORS = 20_000
 #: Vectors a cell should hold, and cells over all labels, at most.
 CELL_VECTORS, MOST_CELLS = 1024, 4096
-#: Vectors in a block that is compared at once.
-BLOCK = 1024
+#: Vectors in a block that one task compares with another, and those that it compares at once.
+BLOCK, SLICE = 4096, 1024
 
 
 def directions(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -166,7 +166,11 @@ def similar_groups(embeddings: DataFrame, similarity: float = 0.98) -> DataFrame
         nodes, counts, edges = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
         if len(left) and len(right):
             nodes = left["node"].to_numpy()
-            counts, edges = block_links(_as_matrix(left["unit"]), _as_matrix(right["unit"]), nodes, right["node"].to_numpy(), right["copies"].to_numpy(), similarity)
+            a, b = _as_matrix(left["unit"]), _as_matrix(right["unit"])
+            rest = right["node"].to_numpy(), right["copies"].to_numpy()
+            slices = [slice(i, i + SLICE) for i in range(0, len(a), SLICE)]
+            found = [block_links(a[s], b, nodes[s], *rest, similarity) for s in slices]
+            counts, edges = map(np.concatenate, zip(*found))
         none = np.zeros(len(edges), np.int64)
         columns = np.concatenate([nodes, edges[:, 0]]), np.concatenate([nodes, edges[:, 1]]), np.concatenate([counts, none])
         return pa.table(dict(zip(("a", "b", "n"), map(pa.array, columns))))

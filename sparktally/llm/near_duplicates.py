@@ -110,13 +110,20 @@ def sketches(docs: DataFrame, bands: int) -> DataFrame:
 
 
 def _keys(classes: DataFrame, bands: int) -> DataFrame:
-    """(key, doc_id, n_shingles) for classes that share a band on both sides."""
+    """(key, doc_id) for classes that share a band on both sides.
+
+    Bands of one side that the same classes share would give the same keys again and
+    again, so they count as one band. Copies in pairs are left with a single key.
+    """
     numbered = classes.select("doc_id", F.posexplode("bands").alias("i", "band"))
-    shared = numbered.groupBy("i", "band").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x <> y")
-    numbered = numbered.join(shared.select("i", "band"), ["i", "band"])
-    side = F.when(F.col("i") < bands, F.struct("i", "band"))
-    other = F.when(F.col("i") >= bands, F.struct("i", "band"))
-    sides = numbered.groupBy("doc_id").agg(F.collect_list(side).alias("left"), F.collect_list(other).alias("right"))
+    # Most bands belong to one class alone; they go before anything else is worked out.
+    several = numbered.groupBy("i", "band").count().where("count > 1").drop("count")
+    numbered = saved(numbered.join(several, ["i", "band"]), "bands")
+    who = F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
+    shared = numbered.groupBy("i", "band").agg(*who).where("x <> y")
+    numbered = numbered.join(shared.select("i", "band", F.xxhash64("x", "y", "n", "all").alias("sharers")), ["i", "band"])
+    left, right = F.when(F.col("i") < bands, F.col("sharers")), F.when(F.col("i") >= bands, F.col("sharers"))
+    sides = numbered.groupBy("doc_id").agg(F.collect_set(left).alias("left"), F.collect_set(right).alias("right"))
     pairs = sides.select("doc_id", F.explode("left").alias("l"), "right").select("doc_id", "l", F.explode("right").alias("r"))
     return pairs.select(F.xxhash64("l", "r").alias("key"), "doc_id")
 
@@ -130,7 +137,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty()).join(wanted, "doc_id", "left_semi")
-    return texts.mapInArrow(sets, "id long, shingles array<long>").dropDuplicates(["id"])
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["doc_id"])
+    return texts.mapInArrow(sets, "id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,9 +208,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
 
     centres = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last").drop("last")
-    pairs = keys.join(centres, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
+    pairs = saved(keys.join(centres, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct(), "pairs")
     tried = saved(_of_like_size(pairs, sizes, percent), "pairs")
-    members = keys.join(centres, "key").select("doc_id").distinct()
+    members = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "members")
     sets = saved(_full_sets(docs, members), "shingles")
     links = saved(_confirmed(tried, sets, percent), "links")
 

@@ -5,17 +5,21 @@ Four kinds have a known form: ``email``, ``ip``, ``card`` (payment cards) and
 used next to one of them can give it away as well, so the corpus is asked how much:
 the pointwise mutual information of word and entity, as a share of the information
 that the entity itself carries. A word used near an entity in at least three
-different contexts makes a span there of kind
+different contexts makes a span of kind
 
 - ``reveals`` from a share of 0.8: it is generalised to a placeholder;
 - ``identifies`` from a share of 0.95: it is removed.
 
+As the share holds for the whole corpus, so do the spans: the word is found wherever
+it stands, also far from the entity and in texts that do not hold it. A word that
+gives several entities away counts by its largest share.
+
 Copies of a text repeat their contexts and so count once as such.
 
 Offsets are in code points, ends exclusive. Null and empty texts have no spans.
 Rows that repeat a ``doc_id`` are treated one by one. Everything runs as DataFrame
-operations; only the spans found are joined or shuffled, never the texts, unless the
-revealing words are too many to broadcast.
+operations. Texts are shuffled only where those with revealing words are too many to
+broadcast a list of them.
 """
 
 from __future__ import annotations
@@ -118,53 +122,65 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string")).alias("row_key")
 
 
-def revealing_spans(docs: DataFrame, mentions: DataFrame) -> DataFrame | None:
-    """Per row_key the spans of words that give an entity away; None if there are none.
+def _words(text: Column) -> Column:
+    """The distinct words of ``text`` in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), lambda w: F.lower(w)))
+
+
+def revealing_words(docs: DataFrame, mentions: DataFrame) -> DataFrame | None:
+    """Per row_key of ``docs`` the words in it that give an entity away, with their kind; None if there are none.
 
     ``mentions`` has row_key, and entity, context and words of each mention.
     """
-    near = mentions.select("row_key", "entity", "context", F.explode("words").alias("w")).select("row_key", "entity", "context", "w.*")
+    near = mentions.select("row_key", "entity", "context", F.explode("words.word").alias("word"))
     contexts = near.groupBy("entity", "word", "context").agg(F.count_distinct("row_key").alias("n"))
     pairs = contexts.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
     pairs = saved(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
     if pairs.isEmpty():
         return None
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORDS), 0))).alias("word"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
     words = words.join(pairs.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("with_word"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("row_key").alias("with_entity"))
     total = F.lit(docs.count())
     known = F.log(total / F.col("with_entity"))
     shared = F.log(total * F.least("together", "with_word", "with_entity") / (F.col("with_word") * F.col("with_entity")))
     told = pairs.join(words, "word").join(entities, "entity").where(known > 0).withColumn("share", shared / known)
-    told = saved(told.where(F.col("share") >= REVEALS).select("entity", "word", "share"), "revealing")
+    kind = F.when(F.max("share") >= IDENTIFIES, "identifies").otherwise("reveals").alias("kind")
+    told = saved(told.where(F.col("share") >= REVEALS).groupBy("word").agg(kind), "revealing")
     if told.isEmpty():
         return None
-    kind = F.when(F.col("share") >= IDENTIFIES, "identifies").otherwise("reveals").alias("kind")
-    spans = near.join(told, ["entity", "word"]).groupBy("row_key", "start", "end").agg(F.min(kind).alias("kind"))
-    return spans.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("told"))
+    held = docs.select(_row_key(), F.explode(_words(F.col("text"))).alias("word")).join(told, "word")
+    return saved(held.groupBy("row_key").agg(F.collect_set(F.struct("word", "kind")).alias("told")), "held")
 
 
-def _all_spans(found: DataFrame, told: DataFrame | None) -> DataFrame:
-    """``found`` (row_key, entities) with ``spans``: entities by kind and start, then revealing words."""
+def _with_spans(docs: DataFrame, told: DataFrame | None) -> DataFrame:
+    """``docs`` with ``spans``: entities by kind and start, then revealing words that are no part of one."""
+    found = with_entities(docs)
     spans = F.transform("entities", lambda e: F.struct(e["kind"], e["start"], e["end"]))
     if told is None:
         return found.withColumn("spans", spans)
-    more = F.transform("told", lambda t: F.struct(t["kind"], t["start"], t["end"]))
-    return found.join(told, "row_key", "left").withColumn("spans", F.concat(spans, F.coalesce(more, F.array().cast(SPANS)))).drop("told")
+    found = found.withColumn("row_key", _row_key()).join(told, "row_key", "left")
+    text = F.col("text").cast("string")
+    is_told = lambda m: F.array_contains("told.word", F.lower(m))
+    places = _located(text, WORDS, F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), is_told)
+    apart = F.filter(places, lambda w: ~F.exists("entities", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+    kind = lambda w: F.element_at(F.map_from_entries("told"), F.lower(w["match"]))
+    more = F.transform(apart, lambda w: F.struct(kind(w).alias("kind"), w["start"], w["end"]))
+    more = F.when(F.col("told").isNotNull(), more).otherwise(F.array().cast(SPANS))
+    return found.withColumn("spans", F.concat(spans, more)).drop("told")
 
 
-def _saved_entities(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """doc_id, row_key, entities and mentions of each row; and the mentions alone, one a row."""
-    found = with_entities(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    found = found.select("doc_id", _row_key(), "entities", _mentions(F.col("text"), F.col("entities")).alias("mentions"))
-    found = saved(found, "entities")
-    return found, found.select("row_key", F.explode("mentions").alias("m")).select("row_key", "m.*")
+def _saved_mentions(docs: DataFrame) -> DataFrame:
+    """The mentions of entities in ``docs``, one a row, with the row_key of their text."""
+    found = with_entities(docs.select("doc_id", "text"))
+    mentions = F.explode(_mentions(F.col("text"), F.col("entities"))).alias("m")
+    return saved(found.select(_row_key(), mentions).select("row_key", "m.*"), "mentions")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """For each of ``docs`` (doc_id, text): doc_id and spans."""
-    found, mentions = _saved_entities(docs)
-    return _all_spans(found, revealing_spans(docs, mentions)).select("doc_id", "spans")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _with_spans(docs, revealing_words(docs, _saved_mentions(docs))).select("doc_id", "spans")
 
 
 def hidden(text: Column, spans: Column) -> Column:
@@ -187,9 +203,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A column ``n_chars`` follows the new text.
     """
-    _, mentions = _saved_entities(docs)
-    told = revealing_spans(docs, mentions)
-    found = _all_spans(with_entities(carried(docs, "doc_id", "text")).withColumn("row_key", _row_key()), told)
+    told = revealing_words(docs, _saved_mentions(docs))
+    found = _with_spans(carried(docs, "doc_id", "text"), told)
     found = found.withColumn("text", hidden(F.col("text"), F.col("spans")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

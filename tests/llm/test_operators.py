@@ -122,6 +122,20 @@ def test_words_that_keep_company_with_one_person_are_hidden(spark):
     assert "Zebulon" not in text and "[EMAIL]" in text and "then" in text
 
 
+def test_words_that_give_a_person_away_are_hidden_in_every_text(spark):
+    # Made-up address and name, used together in twelve texts and apart in others.
+    rows = [(i, f"so the {'abcdefghijkl'[i] * 4} wrote Zebulon x@y.org then left") for i in range(12)]
+    rows += [(20, "then ZEBULON left, " + "and so on " * 20 + "wrote x@y.org " + "and so on " * 20 + "to zebulon"), (21, "Zebulon left, Zebulons and zebulon@z.org too")]
+    rows += [(100 + i, f"so the other text {i} then left and wrote") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.hide_personal_data(spark, docs, "").collect()}
+    assert "zebulon" not in " ".join(texts[i] for i in range(21) if i in texts).lower()
+    assert re.fullmatch(r"(\[REVEALS\])? left, Zebulons and \[EMAIL\] too", texts[21])
+    assert texts[100] == rows[14][1]
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [rows[12][1][s.start : s.end] for s in spans[20]] == ["x@y.org", "ZEBULON", "zebulon"]
+
+
 def test_mix_comes_near_its_targets(spark, docs, empty):
     rows = [(i, " ".join("w" * (1 + i % 50)), f"s{i % 4 if i % 3 else 0}") for i in range(6000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -61,11 +61,21 @@ SITE_RULES = (
     Rule("com/fr/", "allow"),
     Rule("com/de/"),
 )
-#: Phrases that mark link farms, shops for medicine, gambling and adult sites.
-PHRASE_RULES = tuple(
-    Rule(phrase, site=False)
-    for phrase in ("cheap-pills", "spam-farm", "free-casino", "online-casino", "casino", "viagra", "porn", "xxx", "payday-loans")
-)
+#: Phrases that mark an address as one of a kind of site. Words that clean sites use as
+#: well, such as "track", "bet" or "pharmacy", stand only in longer phrases.
+PHRASES = {
+    "link farms and fraud": "spam spam-farm link-farm link-exchange buy-links buy-backlinks backlinks payday-loan payday-loans quick-cash"
+    " get-rich free-money free-iphone make-money-fast work-from-home-jobs replica-watches",
+    "medicine shops": "cheap-pills pills diet-pills viagra cialis levitra kamagra tramadol xanax online-pharmacy cheap-meds buy-meds",
+    "gambling": "free-casino online-casino casino casinos bets betting sportsbet sportsbook sportsbooks bookmaker bookmakers bet365 gamble gambling"
+    " poker roulette blackjack baccarat jackpot jackpots slot-machine slot-machines online-slots sports-bet free-bet online-bet live-bet bet-online wager wagers wagering",
+    "adult sites": "porn porno pornos pornography xxx adult adults-only sex sexy sexcam sexcams sex-cam sex-cams sex-chat sexchat nude nudes erotic erotica"
+    " hentai milf milfs nsfw escort escorts camgirl camgirls cam-girls webcam-girls live-cams striptease onlyfans hardcore-sex",
+    "advertising and tracking": "ads adserver adservers ad-server adservice adservices ad-service adclick adclicks ad-click adtech adnetwork ad-network adsystem adsense"
+    " adwords doubleclick popads popunder popunders pop-under banner-ads clicktrack clicktracker clicktracking click-track click-tracker click-tracking"
+    " tracker trackers tracking tracking-pixel pixel-track web-beacon",
+}
+PHRASE_RULES = tuple(Rule(phrase, site=False) for phrases in PHRASES.values() for phrase in phrases.split())
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:

@@ -103,6 +103,15 @@ def test_urls(spark):
     assert (rows[2].host, rows[2].path, rows[5].host) == ("shop.com", "/de/x", "")
 
 
+def test_phrases_cover_each_kind_of_site(spark):
+    # Made-up hosts.
+    blocked = ["best-betting.net", "poker.site.net", "my-adult-videos.net", "sex-chat.net", "ads.shop.net", "pixel.tracking.net", "link-farm.net", "diet-pills.net"]
+    clean = ["alphabets.net", "essex.net", "middlesex.net", "downloads.net", "soundtrack.net", "race-track.net", "adulthood.net", "pokerface.net", "better-homes.net", "pharmacy.net"]
+    pages = spark.createDataFrame([(i, f"http://{host}/a") for i, host in enumerate(blocked + clean)], "page_id long, url string")
+    rows = url_filter.filter_urls(pages, url_filter.SITE_RULES + url_filter.PHRASE_RULES)
+    assert {r.host for r in rows.collect() if r.verdict == "block"} == set(blocked)
+
+
 def test_personal_data_is_found_and_hidden(spark, docs, empty):
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
     assert spans[6] == [("email", 9, 18), ("phone", 22, 39)] and not any(v for k, v in spans.items() if k != 6)

@@ -33,19 +33,24 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Bits a character that a window must exceed, by the narrowest class that holds the run.
+#: Long compound words reach about 3.7; random letters of both cases mostly exceed 3.9.
 CLASSES = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[A-Za-z_=-]+"), math.inf),
+    (re.compile(r"[A-Za-z_=-]+"), 3.75),
     (re.compile(r"[A-Za-z0-9]+"), 3.75),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
+#: Letters in the case of words: one letter, capitals, or words of at most 20 letters that may be
+#: joined in camel case. Random letters of both cases hardly ever pass.
+_SHORT = "(?:An|As|At|Be|By|Do|Id|If|In|Is|It|My|No|Of|On|Or|To|Up)(?![a-z])"
+_WORDS = rf"(?:[A-Za-z]|[A-Z]{{2,19}}|(?:[a-z](?=[A-Z]))?(?:{_SHORT}|[A-Z]*[a-z]{{2,20}}(?![a-z]))+[A-Z]*)(?![A-Za-z])"
 #: Random-looking runs that are no secrets: UUIDs, placeholders, digests named as such, dates and slugs of words.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|.*(?i:example|placeholder|changeme|dummy|xxxx).*"
     r"|(?i:sha\d*|md5)[-_=].*"
-    r"|([A-Za-z]+|[0-9]+)([-_/]([A-Za-z]+|[0-9]+))+"
+    rf"|[-_/=]*({_WORDS}|[0-9]+)([-_/=]+({_WORDS}|[0-9]+))*[-_/=]*"
 )
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 

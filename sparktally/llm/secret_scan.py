@@ -4,9 +4,10 @@ Three kinds have a known form: ``assign`` (a value given to a name such as
 ``password``), ``access`` (cloud access keys) and ``hex`` (long hexadecimal
 strings). Others give themselves away by looking random: over each run of
 characters that keys are made of, a window slides along and the Shannon entropy of
-its characters is kept up to date by counts, one character in and one out. Windows
-above the limit for the run's character class make an ``entropy`` span, unless an
-allow-list knows the run as harmless or a span of a known form covers it.
+its characters is kept up to date by counts, one character in and one out. Spans of
+known forms and parts that an allow-list knows as harmless are cut out of the run
+first. In what remains, windows above the limit for its character class make an
+``entropy`` span.
 
 Offsets are in code points, ends exclusive. Null and empty texts have no spans;
 rows that repeat a ``doc_id`` are scanned one by one.
@@ -45,12 +46,15 @@ CLASSES = (
 #: joined in camel case. Random letters of both cases hardly ever pass.
 _SHORT = "(?:An|As|At|Be|By|Do|Id|If|In|Is|It|My|No|Of|On|Or|To|Up)(?![a-z])"
 _WORDS = rf"(?:[A-Za-z]|[A-Z]{{2,19}}|(?:[a-z](?=[A-Z]))?(?:{_SHORT}|[A-Z]*[a-z]{{2,20}}(?![a-z]))+[A-Z]*)(?![A-Za-z])"
-#: Random-looking runs that are no secrets: UUIDs, placeholders, digests named as such, dates and slugs of words.
+#: Random-looking runs of words and numbers, such as dates, slugs and names in code.
+SLUG = re.compile(rf"[-_/=]*({_WORDS}|[0-9]+)([-_/=]+({_WORDS}|[0-9]+))*[-_/=]*")
+#: Parts of runs that are no secrets: UUIDs, digests named as such, published sample keys, and
+#: placeholders, each with the value that it names.
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|.*(?i:example|placeholder|changeme|dummy|xxxx).*"
-    r"|(?i:sha\d*|md5)[-_=].*"
-    rf"|[-_/=]*({_WORDS}|[0-9]+)([-_/=]+({_WORDS}|[0-9]+))*[-_/=]*"
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    r"|(?<![A-Za-z0-9])(?i:sha\d*|md5)[-_=](?:[0-9a-fA-F]{32,128}(?![A-Za-z0-9+])|[A-Za-z0-9+/]{1,86}=*)"
+    r"|(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{30}EXAMPLEKEY"
+    r"|(?<![A-Za-z0-9])(?=[A-Za-z0-9]*?(?i:example|placeholder|changeme|dummy|xxxx))[A-Za-z0-9]+(?:[-_=]+[A-Za-z0-9]+)?"
 )
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -77,6 +81,17 @@ def high_entropy(run: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def remaining(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` outside all ``taken`` that are long enough for a window."""
+    for a, b in sorted(taken):
+        if a - start >= WINDOW:
+            yield start, min(a, end)
+        start = max(start, b)
+        if end - start < WINDOW:
+            return
+    yield start, end
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the secrets in ``text``, by start, then kind."""
     found = []
@@ -85,16 +100,15 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = [(a, b) for _, a, b in found]
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        limit = next(limit for kind, limit in CLASSES if kind.fullmatch(run))
-        if limit == math.inf or ALLOWED.fullmatch(run):
-            continue
-        for a, b in high_entropy(run, limit):
-            a, b = a + m.start(), b + m.start()
-            if not any(s < b and a < e for _, s, e in known):
-                found.append(("entropy", a, b))
+        taken = [(a, b) for a, b in known if a < m.end() and m.start() < b]
+        taken += [(m.start() + x.start(), m.start() + x.end()) for x in ALLOWED.finditer(m[0])]
+        for start, end in remaining(*m.span(), taken):
+            part = text[start:end]
+            limit = next(limit for kind, limit in CLASSES if kind.fullmatch(part))
+            if limit < math.inf and not SLUG.fullmatch(part):
+                found += [("entropy", start + a, start + b) for a, b in high_entropy(part, limit)]
     order = {kind: i for i, kind in enumerate((*KINDS, "entropy"))}
     return sorted(found, key=lambda s: (s[1], order[s[0]]))
 

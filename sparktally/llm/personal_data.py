@@ -102,8 +102,10 @@ def _mentions(text: Column, entities: Column) -> Column:
     def words(first: Column, size: Column) -> Column:
         part = F.substring(text, first + 1, size)
         found = _located(part, WORDS, F.regexp_extract_all(part, F.lit(WORDS), 0), lambda m: F.lit(True))
-        # A word at the outer edge may be cut.
-        whole = F.filter(found, lambda w: (w["start"] > 0) & (w["end"] < size))
+        # A word at the outer edge may be cut, unless the text begins or ends there.
+        begins = lambda w: (w["start"] > 0) | (first == 0)
+        ends = lambda w: (w["end"] < size) | (w["end"] + first == F.length(text))
+        whole = F.filter(found, lambda w: begins(w) & ends(w))
         return F.transform(
             whole, lambda w: F.struct(F.lower(w["match"]).alias("word"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end"))
         )

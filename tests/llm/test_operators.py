@@ -145,6 +145,15 @@ def test_words_that_give_a_person_away_are_hidden_in_every_text(spark):
     assert [rows[12][1][s.start : s.end] for s in spans[20]] == ["x@y.org", "ZEBULON", "zebulon"]
 
 
+def test_first_and_last_words_of_a_text_count_as_near(spark):
+    # Made-up address; the last word ends just where the search for near words does.
+    rows = [(i, f"Zebulon {'abcdefghijkl'[i] * 4} x@y.org {'abcdefghijkl'[i] * 31} Quillon") for i in range(12)]
+    rows += [(100 + i, f"so the other text {i} then left and wrote") for i in range(400)]
+    hidden = personal_data.hide_personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    text = hidden.where("doc_id = 0").first().text
+    assert "Zebulon" not in text and "Quillon" not in text and "aaaa" in text
+
+
 def test_mix_comes_near_its_targets(spark, docs, empty):
     rows = [(i, " ".join("w" * (1 + i % 50)), f"s{i % 4 if i % 3 else 0}") for i in range(6000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()

@@ -101,7 +101,7 @@ def sketches(docs: DataFrame, bands: int) -> DataFrame:
                         band = _mixed(band * _PRIME + least[:, :, i])
                     for row, values in zip(full.tolist(), band.view(np.int64)):
                         both[row] = values
-                ids = [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]
+                ids = list(map(_set_id, sets))
                 columns = [part["doc_id"], pa.array(sizes), pa.array(ids, pa.binary()), pa.array(both, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands"])
 
@@ -110,36 +110,41 @@ def sketches(docs: DataFrame, bands: int) -> DataFrame:
 
 
 def _keys(classes: DataFrame, bands: int) -> DataFrame:
-    """(key, doc_id) for classes that share a band on both sides.
+    """(key, node) for classes that share a band on both sides.
 
     Bands of one side that the same classes share would give the same keys again and
     again, so they count as one band. Copies in pairs are left with a single key.
     """
-    numbered = classes.select("doc_id", F.posexplode("bands").alias("i", "band"))
+    numbered = classes.select("node", F.posexplode("bands").alias("i", "band"))
     # Most bands belong to one class alone; they go before anything else is worked out.
     several = numbered.groupBy("i", "band").count().where("count > 1").drop("count")
     numbered = saved(numbered.join(several, ["i", "band"]), "bands")
-    who = F.min("doc_id").alias("x"), F.max("doc_id").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
+    who = F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")
     shared = numbered.groupBy("i", "band").agg(*who).where("x <> y")
     numbered = numbered.join(shared.select("i", "band", F.xxhash64("x", "y", "n", "all").alias("sharers")), ["i", "band"])
     left, right = F.when(F.col("i") < bands, F.col("sharers")), F.when(F.col("i") >= bands, F.col("sharers"))
-    sides = numbered.groupBy("doc_id").agg(F.collect_set(left).alias("left"), F.collect_set(right).alias("right"))
-    pairs = sides.select("doc_id", F.explode("left").alias("l"), "right").select("doc_id", "l", F.explode("right").alias("r"))
-    return pairs.select(F.xxhash64("l", "r").alias("key"), "doc_id")
+    sides = numbered.groupBy("node").agg(F.collect_set(left).alias("left"), F.collect_set(right).alias("right"))
+    pairs = sides.select("node", F.explode("left").alias("l"), "right").select("node", "l", F.explode("right").alias("r"))
+    return pairs.select(F.xxhash64("l", "r").alias("key"), "node")
+
+
+def _set_id(shingles: np.ndarray) -> bytes | None:
+    return hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, shingles) of the documents whose doc_id is in ``wanted``."""
+    """(id, shingles) of the classes ``wanted`` (node, doc_id, set_id), from the text that has the class's set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            found = list(shingle_sets(batch["text"]))
+            own = pa.array([_set_id(s) == set_id for s, set_id in zip(found, batch["set_id"].to_pylist())], pa.bool_())
+            columns = [batch["node"], pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles"]).filter(own)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty()).join(wanted, "doc_id", "left_semi")
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts = texts.dropDuplicates(["doc_id"])
-    return texts.mapInArrow(sets, "id long, shingles array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty()).join(wanted, "doc_id")
+    found = texts.select("node", "set_id", "text").mapInArrow(sets, "id long, shingles array<long>")
+    return found if texts.groupBy("node").count().where("count > 1").isEmpty() else found.dropDuplicates(["id"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -160,27 +165,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` (doc_id, group) in different groups that can be similar enough.
+    """Pairs (a, b) of ``members`` (node, group) in different groups that can be similar enough.
 
     Put the shingles of every set in one order, the rarest first. If the first one that
     two sets share stands too far back in either, too few are left to share. So each
     set is looked up by its first shingles only, and edited copies of one text, whose
     own edits come first, do not meet unless they are close.
     """
-    rows = members.join(sets.withColumnRenamed("id", "doc_id"), "doc_id")
-    rows = rows.select("doc_id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    rows = members.join(sets.withColumnRenamed("id", "node"), "node")
+    rows = rows.select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
     rows = rows.join(common, "shingle")
-    mine = Window.partitionBy("doc_id")
+    mine = Window.partitionBy("node")
     # Shingles that no other set has come first; they were dropped by the join.
     place = F.col("n") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("docs", "shingle"))
     rows = rows.withColumn("place", place).where(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n"))
-    rows = saved(rows.select("shingle", "doc_id", "group", "n", "place"), "prefixes")
+    rows = saved(rows.select("shingle", "node", "group", "n", "place"), "prefixes")
 
     # The largest group under a shingle needs no comparison within itself.
     largest = rows.groupBy("shingle", "group").count().groupBy("shingle")
     largest = largest.agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    one = rows.join(largest, "shingle").where("group <> largest").select("shingle", F.col("doc_id").alias("x"), F.col("group").alias("g"), "n", F.col("place").alias("i"))
+    one = rows.join(largest, "shingle").where("group <> largest").select("shingle", F.col("node").alias("x"), F.col("group").alias("g"), "n", F.col("place").alias("i"))
     other = rows.toDF("shingle", "y", "h", "m", "j")
     shared = 1 + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
     near = (100 + percent) * shared >= percent * (F.col("n") + F.col("m"))
@@ -204,30 +209,41 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Of each class the smallest doc_id stands for all.
     classes = found.where("set_id is not null and doc_id is not null").groupBy("set_id")
     classes = saved(classes.agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("c")).select("set_id", "c.*"), "classes")
+    # A doc_id with several texts can stand for several classes; only numbers tell them apart then.
+    numbered = not classes.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if numbered:
+        classes = saved(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
+    else:
+        classes = classes.withColumn("node", F.col("doc_id"))
     keys = saved(_keys(classes, bands), "keys")
-    sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    sizes = classes.select("node", F.col("n_shingles").alias("n"))
 
-    centres = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a <> last").drop("last")
-    pairs = saved(keys.join(centres, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct(), "pairs")
+    centres = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").drop("last")
+    pairs = saved(keys.join(centres, "key").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "pairs")
     tried = saved(_of_like_size(pairs, sizes, percent), "pairs")
-    members = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "members")
-    sets = saved(_full_sets(docs, members), "shingles")
+    members = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "members")
+    sets = saved(_full_sets(docs, classes.select("node", "doc_id", "set_id").join(members, "node")), "shingles")
     links = saved(_confirmed(tried, sets, percent), "links")
 
     groups = connected_components(links)
-    placed = keys.join(groups, keys["doc_id"] == groups["node"], "left")
-    placed = placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    placed = keys.join(groups, "node", "left")
+    placed = placed.select("key", "node", F.coalesce("component", "node").alias("group"))
     split = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("key")
-    members = placed.join(split, "key").select("doc_id", "group").distinct()
+    members = placed.join(split, "key").select("node", "group").distinct()
     apart = _apart(members, sets, percent).join(tried, ["a", "b"], "left_anti")
     more = _confirmed(saved(apart, "pairs"), sets, percent)
 
-    # Rows that share a doc_id but not a text are one node.
-    same = found.where("set_id is not null").join(classes.select("set_id", F.col("doc_id").alias("a")), "set_id")
-    repeated = same.groupBy("doc_id").agg(F.min("a").alias("a"), F.max("a").alias("b")).where("a <> b").select("a", "b")
+    # Classes that hold texts of one doc_id belong together.
+    same = found.where("set_id is not null and doc_id is not null").join(classes.select("set_id", F.col("node").alias("b")), "set_id")
+    several = same.groupBy("doc_id").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a <> last").drop("last")
+    repeated = same.select("doc_id", "b").join(saved(several, "several"), "doc_id").where("a <> b").select("a", "b")
     groups = connected_components(links.unionByName(more).unionByName(repeated))
-    of_class = classes.join(groups, classes["doc_id"] == groups["node"], "left")
-    of_class = saved(of_class.select("set_id", F.coalesce("component", "doc_id").alias("component_id")), "groups")
+    of_class = classes.join(groups, "node", "left").select("set_id", "doc_id", F.coalesce("component", "node").alias("component_id"))
+    if numbered:
+        of_class = saved(of_class, "groups")
+        names = of_class.groupBy("component_id").agg(F.min("doc_id").alias("name"))
+        of_class = of_class.join(names, "component_id").select("set_id", F.col("name").alias("component_id"))
+    of_class = saved(of_class.select("set_id", "component_id"), "groups")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     result = found.select("doc_id", "n_shingles", "set_id").join(of_class, "set_id", "left")
     result = result.select("doc_id", "n_shingles", component.alias("component_id"))
@@ -235,8 +251,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _of_like_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    pairs = pairs.join(sizes.select(F.col("doc_id").alias("a"), "n"), "a")
-    return pairs.join(sizes.select(F.col("doc_id").alias("b"), F.col("n").alias("m")), "b").where(_size_allows(percent)).select("a", "b")
+    pairs = pairs.join(sizes.select(F.col("node").alias("a"), "n"), "a")
+    return pairs.join(sizes.select(F.col("node").alias("b"), F.col("n").alias("m")), "b").where(_size_allows(percent)).select("a", "b")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

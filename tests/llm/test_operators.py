@@ -77,6 +77,14 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_each_text_of_a_repeated_id_finds_its_near_copies(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abc"]
+    rows = [(1, text) for text in texts] + [(2 + i, text + " end") for i, text in enumerate(texts)] + [(9, "apart")]
+    rows += [(None, "apart"), (None, texts[0])]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (9, 9), (None, None)}
+
+
 def test_similar_embeddings(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(40, 16))

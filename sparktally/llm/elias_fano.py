@@ -3,7 +3,8 @@
 Each value is split: its low bits stand in a packed array, its high part in a
 bit vector in unary. That takes about 2 + log2(largest / count) bits a value.
 ``select`` finds the i-th one-bit from a sampled position, so a single value is
-read without decoding the ones before it.
+read without decoding the ones before it. A position takes 32 bits, and one in 64 is
+stored.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ class EliasFano:
         ones = (values >> low_bits) + np.arange(count)
         bits = np.zeros((largest >> low_bits) + count + 1, np.uint8)
         bits[ones] = 1
-        return cls(count, low_bits, low, np.packbits(bits, bitorder="little"), ones[::SAMPLE].astype("<u8"))
+        return cls(count, low_bits, low, np.packbits(bits, bitorder="little"), ones[::SAMPLE].astype("<u4"))
 
     def _select(self, i: int) -> int:
         """Position of the i-th one-bit of the high part."""
@@ -71,6 +72,6 @@ class EliasFano:
     def from_bytes(cls, data: bytes) -> EliasFano:
         count, n_high, low_bits = _HEAD.unpack_from(data)
         n_samples = -(-count // SAMPLE)
-        samples = np.frombuffer(data, "<u8", n_samples, _HEAD.size)
-        at = _HEAD.size + 8 * n_samples
+        samples = np.frombuffer(data, "<u4", n_samples, _HEAD.size)
+        at = _HEAD.size + 4 * n_samples
         return cls(count, low_bits, np.frombuffer(data, np.uint8, offset=at + n_high), np.frombuffer(data, np.uint8, n_high, at), samples)

@@ -9,7 +9,8 @@ stay as they are while one chance after another becomes 0 or 1. That runs in
 blocks of bounded size; the few undecided documents of each block are balanced
 among each other in the same way, until a source has one block left. Its last
 one or two documents are the landing: of the ways to take or leave them, the one
-that changes the source's words least is chosen.
+that changes the source's words least is chosen. What is then still missing or too much
+is made up by exchanging taken documents of the block for others of a fitting size.
 
 Null texts and texts without words have size 0 and add nothing to any total.
 Null is a source of its own, after all others. Rows that repeat a ``doc_id`` are
@@ -89,6 +90,27 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def exchange(landed: np.ndarray, free: np.ndarray, sizes: np.ndarray, missing: float, most: int = 50) -> np.ndarray:
+    """``landed`` with some of the ``free`` documents taken instead of others, so that ``missing`` words are made up.
+
+    Each exchange is the one that comes closest; the last one is the last to come closer.
+    A document of no words stands on either side, so that one can also be added or left.
+    """
+    landed, sizes = np.append(landed, [1.0, 0.0]), np.append(sizes, [0.0, 0.0])
+    free = np.append(free, [len(sizes) - 2, len(sizes) - 1])
+    free = free[np.argsort(sizes[free], kind="stable")]
+    for _ in range(most):
+        out, into = free[landed[free] == 1], free[landed[free] == 0]
+        after = np.searchsorted(sizes[into], sizes[out] + missing)
+        partners = np.stack([into[np.clip(after - 1, 0, len(into) - 1)], into[np.clip(after, 0, len(into) - 1)]])
+        left = missing - (sizes[partners] - sizes[out])
+        side, i = np.unravel_index(np.abs(left).argmin(), left.shape)
+        if abs(left[side, i]) >= abs(missing) - _UNSURE:
+            break
+        landed[out[i]], landed[partners[side, i]], missing = 0.0, 1.0, left[side, i]
+    return landed[:-2]
+
+
 def _step(chances: np.ndarray, active: list[int], move: tuple[float, ...], draw: float) -> list[int]:
     """Go along ``move`` or against it to where a chance is decided; the undecided ones."""
     now = chances[active].tolist()
@@ -142,9 +164,12 @@ def _balanced(rows: DataFrame, blocks: int, level: int, last: bool, seed: int) -
         key = f"{seed} {level} {group['source_key'][0]} {group['block'][0]}"
         rng = np.random.default_rng(zlib.crc32(key.encode()))
         sizes = group["size"].to_numpy().astype(float)
-        chances = flight(group["chance"].to_numpy(), sizes, rng)
+        before = group["chance"].to_numpy()
+        chances = flight(before, sizes, rng)
         if last:
             chances = land(chances, sizes)
+            free = np.flatnonzero((before > _UNSURE) & (before < 1 - _UNSURE))
+            chances = exchange(chances, free, sizes, float((before - chances) @ sizes))
         group = group.drop_columns("block")
         return group.set_column(group.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
 

@@ -44,7 +44,7 @@ BAND = 4
 #: Chance that a pair at the least similarity shares no key.
 MISSED = 5e-4
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_ROWS = 1000
+_SLICE_ROWS = 500
 
 
 def bands_a_side(similarity: float) -> int:
@@ -81,29 +81,33 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(_mixed(windows))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few at a time, so that a worker holds few sets at once."""
+    for batch in batches:
+        yield from (batch.slice(first, _SLICE_ROWS) for first in range(0, len(batch), _SLICE_ROWS))
+
+
 def sketches(docs: DataFrame, bands: int) -> DataFrame:
     """Per document: doc_id, n_shingles, set_id (null for an empty set) and the bands of both sides."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = np.random.default_rng(11).integers(1, 1 << 63, 2 * bands * BAND, np.uint64) | np.uint64(1)
-        for batch in batches:
-            for first in range(0, len(batch), _SLICE_ROWS):
-                part = batch.slice(first, _SLICE_ROWS)
-                sets = list(shingle_sets(part["text"]))
-                sizes = np.array(list(map(len, sets)), np.int64)
-                full = np.flatnonzero(sizes)
-                both = [None] * len(sets)
-                if len(full):
-                    flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
-                    least = np.stack([np.minimum.reduceat(flat * f, starts) for f in factors], 1).reshape(len(full), 2 * bands, BAND)
-                    band = np.zeros(least.shape[:2], np.uint64)
-                    for i in range(BAND):
-                        band = _mixed(band * _PRIME + least[:, :, i])
-                    for row, values in zip(full.tolist(), band.view(np.int64)):
-                        both[row] = values
-                ids = list(map(_set_id, sets))
-                columns = [part["doc_id"], pa.array(sizes), pa.array(ids, pa.binary()), pa.array(both, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands"])
+        for part in _slices(batches):
+            sets = list(shingle_sets(part["text"]))
+            sizes = np.array(list(map(len, sets)), np.int64)
+            full = np.flatnonzero(sizes)
+            both = [None] * len(sets)
+            if len(full):
+                flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
+                least = np.stack([np.minimum.reduceat(flat * f, starts) for f in factors], 1).reshape(len(full), 2 * bands, BAND)
+                band = np.zeros(least.shape[:2], np.uint64)
+                for i in range(BAND):
+                    band = _mixed(band * _PRIME + least[:, :, i])
+                for row, values in zip(full.tolist(), band.view(np.int64)):
+                    both[row] = values
+            ids = list(map(_set_id, sets))
+            columns = [part["doc_id"], pa.array(sizes), pa.array(ids, pa.binary()), pa.array(both, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "bands"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, bands array<long>")
@@ -136,7 +140,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, shingles) of the classes ``wanted`` (node, doc_id, set_id), from the text that has the class's set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = list(shingle_sets(batch["text"]))
             own = pa.array([_set_id(s) == set_id for s, set_id in zip(found, batch["set_id"].to_pylist())], pa.bool_())
             columns = [batch["node"], pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
@@ -151,7 +155,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full ``sets`` are similar enough."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = x.values.to_numpy(), y.values.to_numpy()
@@ -258,7 +262,8 @@ def _of_like_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that of the smallest doc_id.
 
-    Of rows that share a doc_id one stays; rows with a null doc_id all stay.
+    Where rows share that doc_id, each of their different texts stays once, in the row
+    whose JSON form comes first. Rows with a null doc_id all stay.
     """
     groups = near_duplicate_groups(docs)
     gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
@@ -266,7 +271,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select(F.col("doc_id").alias("again"))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, kept["doc_id"] == repeated["again"], "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(*docs.columns)
+    once = kept.join(repeated, kept["doc_id"] == repeated["again"], "left_semi").groupBy(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+    once = once.agg(F.min_by(row, F.to_json(row, {"ignoreNullFields": "false"})).alias("row")).select("row.*")
     return kept.join(repeated, kept["doc_id"] == repeated["again"], "left_anti").unionByName(once)
 
 

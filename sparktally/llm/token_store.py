@@ -90,7 +90,8 @@ def document_checksums(store: DataFrame) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                bounds = EliasFano.from_bytes(row["boundaries"]).values()
+                stored = EliasFano.from_bytes(row["boundaries"])
+                bounds = np.array([stored[i] for i in range(stored.count)], np.int64)
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 columns = row["doc_ids"], bounds[:-1] + row["start"], np.diff(bounds), sums

@@ -11,16 +11,16 @@ toxic texts, 2 for the middle and 3 for the upper third.
 
 Null and empty texts hold no words and score like any text without telling words.
 Rows that repeat a ``doc_id`` are graded one by one. Without labels of both classes
-nothing is toxic.
+nothing is toxic. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +29,12 @@ from sparktally.llm.shared import carried, read_table, text_or_empty
 GRADES = 3
 #: Labelled documents that the model is trained on, at most.
 TRAINING_DOCS = 20_000
-#: Telling words, at most: those with the clearest difference between the classes.
-FEATURES = 512
 #: Log-likelihood ratio (G squared) from which a word tells the classes apart; about 1 in
 #: 100,000 words without a meaning reaches it.
 CLEAR = 20.0
-_letters = re.compile(r"[^\W\d_]+").findall
+#: A word; texts are split by this both where words are learned and where they are looked up.
+LETTERS = r"\p{L}+"
+_letters = regex.compile(LETTERS).findall
 
 
 @dataclass
@@ -67,7 +67,8 @@ def telling_words(words: DataFrame, least_docs: int = 3) -> list[str]:
 
     cells = term(a, n, toxic) + term(n - a, n, clean) + term(toxic - a, total - n, toxic) + term(clean - n + a, total - n, clean)
     rows = counted.select("word", (2 * cells).alias("clear")).where(F.col("clear") >= CLEAR)
-    return [row["word"] for row in rows.orderBy(F.desc("clear"), "word").limit(FEATURES).collect()]
+    # At most the words that several of the bounded number of training documents share.
+    return [row["word"] for row in rows.orderBy(F.desc("clear"), "word").collect()]
 
 
 def fit(held: np.ndarray, grades: np.ndarray, steps: int = 1000, rate: float = 0.5, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
@@ -76,14 +77,16 @@ def fit(held: np.ndarray, grades: np.ndarray, steps: int = 1000, rate: float = 0
     Each threshold gives a yes-or-no question, whether the grade is above it, and
     the weights answer all of them together. Equal rows are counted, not repeated.
     """
-    rows, counts = np.unique(np.column_stack([held, grades]), axis=0, return_counts=True)
-    held, grades, share = rows[:, :-1].astype(float), rows[:, -1], counts / counts.sum()
-    weights, thresholds = np.zeros(held.shape[1]), np.arange(1.0, GRADES + 1)
+    rows, counts = np.unique(np.column_stack([held, grades]).astype(np.uint8), axis=0, return_counts=True)
+    row, word = np.nonzero(rows[:, :-1])
+    grades, share = rows[:, -1], counts / counts.sum()
+    weights, thresholds = np.zeros(rows.shape[1] - 1), np.arange(1.0, GRADES + 1)
     above = grades[:, None] > np.arange(GRADES)
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(thresholds)
     for _ in range(steps):
-        off = (1 / (1 + np.exp(thresholds - (held @ weights)[:, None])) - above) * share[:, None]
-        speed_w = 0.9 * speed_w - rate * (held.T @ off.sum(1) + decay * weights)
+        scores = np.bincount(row, weights[word], len(rows))
+        off = (1 / (1 + np.exp(thresholds - scores[:, None])) - above) * share[:, None]
+        speed_w = 0.9 * speed_w - rate * (np.bincount(word, off.sum(1)[row], len(weights)) + decay * weights)
         speed_t = 0.9 * speed_t + rate * off.sum(0)
         weights, thresholds = weights + speed_w, np.maximum.accumulate(thresholds + speed_t)
     return weights, thresholds
@@ -95,15 +98,15 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Seve
     # Bounded by ``most`` rows of two numbers.
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).dropDuplicates(["doc_id"])
     chosen = docs.select("doc_id", text_or_empty()).join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"])
-    distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
+    distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), 0))
     words = chosen.select("doc_id", "toxic", F.explode(distinct).alias("word"))
     telling = telling_words(words)
     if not telling:
         return Severity({}, np.full(GRADES, np.inf))
-    held = F.array_intersect(distinct, F.array(*map(F.lit, telling)))
+    held = F.array_intersect(distinct, F.split(F.lit(" ".join(telling)), " "))
     rows = chosen.select("doc_id", "toxic", held.alias("held")).orderBy("doc_id").toArrow().to_pylist()
     column = {word: i for i, word in enumerate(telling)}
-    table = np.zeros((len(rows), len(telling)), np.float32)
+    table = np.zeros((len(rows), len(telling)), np.uint8)
     for i, row in enumerate(rows):
         table[i, [column[w] for w in row["held"]]] = 1
     toxic = np.array([row["toxic"] for row in rows]) == 1

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from sparktally.llm.shared import saved
+
 #: A component is multiplied by this before it is rounded down.
 SCALE = 256
 #: Components beyond this, in either direction, could make sums inexact.
@@ -19,6 +21,8 @@ LARGEST = 4096.0
 BLOCK_NUMBERS = 4 << 20
 #: Vectors that are worth a block of their own while there are few blocks.
 FEW_ROWS, FEW_BLOCKS = 1024, 32
+#: Tasks that the pairs of blocks are spread over, at most.
+MOST_TASKS = 50_000
 
 
 def whole_vectors(embeddings: DataFrame, label: Column | None = None) -> DataFrame:
@@ -79,7 +83,8 @@ def block_pairs(asking: DataFrame, asked: DataFrame) -> GroupedData:
         count = F.ceil(F.greatest(F.sum("dims") / BLOCK_NUMBERS, spread if name == "j" else F.lit(1.0)))
         return rows.groupBy("space").agg(count.cast("int").alias(f"{name}_blocks"))
 
-    sizes = blocks(asking, "i").join(blocks(asked, "j"), "space")
+    sizes = saved(blocks(asking, "i").join(blocks(asked, "j"), "space"), "sizes")
+    groups = sizes.agg(F.sum(F.col("i_blocks").cast("long") * F.col("j_blocks"))).first()[0] or 1
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")).cast("int").alias(own)
@@ -87,4 +92,5 @@ def block_pairs(asking: DataFrame, asked: DataFrame) -> GroupedData:
         return rows.join(sizes, "space").select(*rows.columns, mine, every, F.lit(own == "i").alias("asks"))
 
     both = dealt(asking, "i", "j").unionByName(dealt(asked, "j", "i"), allowMissingColumns=True)
-    return both.groupBy("space", "i", "j")
+    # Groups are small in bytes and long to compare, so they must not be put together by size.
+    return both.repartition(min(groups, MOST_TASKS), "space", "i", "j").groupBy("space", "i", "j")

@@ -4,12 +4,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from sparktally.llm import embedding_groups, mixing, near_duplicates, packing, personal_data, quality, secret_scan, token_store, toxicity, url_filter
-from sparktally.llm.tokens import default_tokenizer, read_definition
+from sparktally.llm.tokens import CachedEncoder, default_tokenizer, read_definition
 from sparktally.plans.workspace import new_dir
+from tests.conftest import tables
 
 WORDS = " ".join(f"w{i}" for i in range(60))
 # Made-up documents. Their last columns have names that operators use for their own.
@@ -85,6 +87,23 @@ def test_each_text_of_a_repeated_id_finds_its_near_copies(spark):
     assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (9, 9), (None, None)}
 
 
+def test_no_text_of_a_repeated_id_is_lost(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abc"]
+    rows = [(1, texts[0], "x"), (1, texts[1], "z"), (1, texts[1], "y"), (2, texts[0] + " end", "x"), (3, texts[2], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = near_duplicates.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[4]} and left.count() == 3
+
+
+def test_token_ids_equal_those_of_whole_texts(spark):
+    definition = read_definition(default_tokenizer())
+    codec = CachedEncoder(definition)
+    texts = [r.text or "" for r in spark.read.parquet(f"{tables('odd')}/documents.parquet").collect()]
+    texts += ["<|endoftext|> a", "A<|EndOfText|>b,", "ΣΑΣ. É,é. É. é,", "I'M, it'S. x.y,z..", "", ". .,., a,b", "..a..b", "\t x\r\n y.\x0b", "3.5,7.A"]
+    whole = codec.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert list(codec.encode(pa.array(texts))) == [np.array(e.ids, codec.dtype).tobytes() for e in whole]
+
+
 def test_similar_embeddings(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(40, 16))

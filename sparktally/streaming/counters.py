@@ -174,6 +174,26 @@ def snapshot_counters(spark: SparkSession, output_path: str) -> int | None:
     return upto
 
 
+def start_counter_stream(
+    spark: SparkSession,
+    events: DataFrame,
+    checkpoint_path: str,
+    output_path: str,
+    available_now: bool = False,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+    state_store: str | None = ROCKSDB_PROVIDER,
+) -> StreamingQuery:
+    """Start a stream that keeps the nine counter families of streamed task ``events`` current."""
+    writer = (
+        _current_totals(events)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(_versioned_writer(output_path))
+    )
+    return _start(spark, writer, available_now, interval, state_partitions, state_store)
+
+
 def running_task_counters(
     spark: SparkSession,
     source_path: str,
@@ -195,13 +215,9 @@ def running_task_counters(
     ``state_store`` names another provider (``None``: Spark's default).
     """
     raw = spark.readStream.schema(schema).options(**dict(source_options or {})).parquet(source_path)
-    totals = _current_totals(raw)
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_versioned_writer(output_path))
+    return start_counter_stream(
+        spark, raw, checkpoint_path, output_path, available_now, interval, state_partitions, state_store
     )
-    return _start(spark, writer, available_now, interval, state_partitions, state_store)
 
 
 def running_app_elapsed(
@@ -253,7 +269,8 @@ def running_eventlog_counters(
     A file is read once, when it is first seen, so ``logs_path`` must be a
     folder that logs are moved to when they are complete. Of a folder that
     applications write to directly, only single-file logs are safe: those are
-    skipped while their name ends in ``.inprogress``.
+    skipped while their name ends in ``.inprogress``. To follow logs that still
+    grow, see :mod:`sparktally.streaming.logs`.
     """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -268,10 +285,6 @@ def running_eventlog_counters(
         )
         .where(~F.col("file_path").endswith(".inprogress"))
     )
-    totals = _current_totals(task_end_events(lines))
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_versioned_writer(output_path))
+    return start_counter_stream(
+        spark, task_end_events(lines), checkpoint_path, output_path, available_now, interval, state_partitions, state_store
     )
-    return _start(spark, writer, available_now, interval, state_partitions, state_store)

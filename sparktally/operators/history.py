@@ -127,3 +127,39 @@ def failure_streaks(history: DataFrame) -> DataFrame:
         "longest_streak",
         F.when(F.col("last.failed"), F.col("last.error")).alias("last_error"),
     )
+
+
+#: Earlier runs that a run is compared with, and runs of a job that are compared in one task.
+BASELINE_RUNS, BLOCK_RUNS = 7, 100_000
+
+
+def _numbered(runs: DataFrame) -> DataFrame:
+    """``runs`` with ``place``: each run's number within its job by ``started_at``, then ``run_id``.
+
+    Runs are numbered within days, and each day starts from the number of runs before it.
+    """
+    runs = runs.withColumn("day", F.date_trunc("day", "started_at"))
+    days = runs.groupBy("job", "day").agg(F.count("*").alias("n"))
+    days = days.select("job", "day", (F.sum("n").over(Window.partitionBy("job").orderBy("day")) - F.col("n")).alias("before"))
+    in_day = Window.partitionBy("job", "day").orderBy("started_at", "run_id")
+    place = F.row_number().over(in_day) + F.col("before") - 1
+    return runs.join(days, ["job", "day"]).withColumn("place", place).drop("day", "before")
+
+
+def volume_check(history: DataFrame) -> DataFrame:
+    """Each successful run's records beside the median of the job's up to seven runs before.
+
+    Runs that failed or have no count take no part. A job's first run has no baseline, and
+    without one, or where it is 0, there is no ratio.
+    """
+    runs = history.where((F.col("status") == SUCCEEDED) & F.col("records").isNotNull())
+    runs = _numbered(runs.select("job", "run_id", "started_at", "records"))
+    # The last runs of a block are also seen by the next one, which needs them as a baseline.
+    own, later = (F.floor((F.col("place") + ahead) / BLOCK_RUNS) for ahead in (0, BASELINE_RUNS))
+    runs = runs.withColumn("own", own).withColumn("block", F.explode(F.array_distinct(F.array(own, later))))
+    before = Window.partitionBy("job", "block").orderBy("place").rowsBetween(-BASELINE_RUNS, -1)
+    runs = runs.withColumn("seen", F.sort_array(F.collect_list("records").over(before))).where("own = block")
+    size = F.size("seen")
+    middle = [F.try_element_at("seen", place.cast("int")) for place in (F.floor((size + 1) / 2), F.floor(size / 2) + 1)]
+    runs = runs.withColumn("baseline", F.when(size > 0, (middle[0] + middle[1]) / 2))
+    return runs.select("job", "run_id", "started_at", "records", "baseline", F.try_divide("records", "baseline").alias("ratio"))

@@ -37,6 +37,11 @@ def approx_run_elapsed_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return history.approx_run_elapsed_quantiles(_history(spark, tables_dir))
 
 
+def ingest_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each successful run beside what the job's runs before it wrote."""
+    return history.volume_check(_history(spark, tables_dir))
+
+
 # The same results in SQL ----------------------------------------------------------------
 
 _LATEST_FIRST = "row_number() OVER (PARTITION BY job ORDER BY started_at DESC, run_id DESC)"
@@ -82,3 +87,12 @@ SELECT replace(left(coalesce(error, ''), 30), '.', '_') AS error_tag,
        max(started_at) AS last_failure
 FROM run_history WHERE status = 'failed' GROUP BY 1
 """
+
+INGEST_VOLUME_CHECK_SQL = """
+SELECT *, CASE WHEN baseline <> 0 THEN records / baseline END AS ratio
+FROM (
+  SELECT job, run_id, started_at, records,
+         median(records) OVER (PARTITION BY job ORDER BY started_at, run_id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM run_history WHERE status = 'succeeded' AND records IS NOT NULL
+)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparktally.operators import counters, events, reports
+from sparktally.operators import counters, events, reports, tasks
 from sparktally.operators.sinks import read_metrics, write_metrics
 from sparktally.plans.workspace import new_dir
 from sparktally.sources.tables import read_table
@@ -178,6 +178,21 @@ def approx_bytes_read_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.approx_bytes_read_quantiles(_events(spark, tables_dir))
 
 
+def app_task_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and average number of tasks that each application ran at the same time."""
+    return tasks.task_concurrency(_events(spark, tables_dir))
+
+
+def stage_stragglers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stage's slowest task beside the stage's medians."""
+    return tasks.stage_stragglers(_events(spark, tables_dir))
+
+
+def host_failures_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per host beside those expected from the applications that ran there."""
+    return tasks.host_failures_vs_expected(_events(spark, tables_dir))
+
+
 # The same results in SQL ----------------------------------------------------------------
 
 # Tag rules in SQL: host tag, text tag, and the message naming an exception.
@@ -375,3 +390,50 @@ FROM app_runs r LEFT JOIN (
 def task_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate task duration quantiles per host tag, to spot slow machines."""
     return reports.task_duration_quantiles(read_table(spark, sf_dir, "task_events"))
+
+APP_TASK_CONCURRENCY_SQL = """
+WITH runs AS (
+  SELECT DISTINCT app_id, task_id, launch_time AS a, finish_time AS b FROM task_events
+  WHERE reason IS NOT NULL AND finish_time > launch_time
+),
+instants AS (
+  SELECT app_id, t, sum(step) AS step
+  FROM (SELECT app_id, a AS t, 1 AS step FROM runs UNION ALL SELECT app_id, b, -1 FROM runs) GROUP BY ALL
+),
+levels AS (
+  SELECT app_id, t, sum(step) OVER w AS running, date_diff('microsecond', t, lead(t) OVER w) AS us
+  FROM instants WINDOW w AS (PARTITION BY app_id ORDER BY t)
+)
+SELECT app_id, CAST(max(running) AS BIGINT) AS peak_tasks, arg_min(t, (-running, t)) AS peak_at,
+       CAST(sum(us) FILTER (running > 0) AS BIGINT) // 1000 AS busy_ms,
+       any_value(total) / sum(us) FILTER (running > 0) AS avg_tasks
+FROM levels JOIN (SELECT app_id, sum(date_diff('microsecond', a, b)) AS total FROM runs GROUP BY app_id) USING (app_id)
+GROUP BY app_id
+"""
+
+STAGE_STRAGGLERS_SQL = """
+WITH done AS (
+  SELECT *, CAST(floor(date_diff('microsecond', launch_time, finish_time) / 1000) AS BIGINT) AS ms
+  FROM (SELECT DISTINCT * FROM task_events WHERE reason = 'Success')
+)
+SELECT app_id, stage_id, count(*) AS tasks, quantile_disc(ms, 0.5) AS median_ms, max(ms) AS max_ms,
+       CASE WHEN quantile_disc(ms, 0.5) <> 0 THEN max(ms) / quantile_disc(ms, 0.5) END AS skew,
+       arg_min(task_id, (-ms, task_id)) AS slowest_task_id,
+       arg_min({'v': host}, (-ms, task_id)).v AS slowest_host,
+       arg_min({'v': bytes_read}, (-ms, task_id)).v AS slowest_bytes_read,
+       quantile_disc(bytes_read, 0.5) AS median_bytes_read
+FROM done GROUP BY app_id, stage_id
+"""
+
+HOST_FAILURES_VS_EXPECTED_SQL = """
+WITH valid AS (
+  SELECT DISTINCT app_id, task_id, host, CAST(reason <> 'Success' AS INT) AS failed
+  FROM task_events WHERE reason IS NOT NULL AND host IS NOT NULL
+),
+hosts AS (
+  SELECT host, count(*) AS events, CAST(sum(failed) AS BIGINT) AS failures, count(DISTINCT app_id) AS apps,
+         sum(share) AS expected_failures
+  FROM valid JOIN (SELECT app_id, avg(failed) AS share FROM valid GROUP BY app_id) USING (app_id) GROUP BY host
+)
+SELECT *, CASE WHEN expected_failures <> 0 THEN failures / expected_failures END AS ratio FROM hosts
+"""

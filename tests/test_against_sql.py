@@ -36,6 +36,10 @@ CASES = [
     (telemetry.host_tag_collisions, telemetry.HOST_TAG_COLLISIONS_SQL),
     (telemetry.message_tag_collisions, telemetry.MESSAGE_TAG_COLLISIONS_SQL),
     (telemetry.app_run_report, telemetry.APP_RUN_REPORT_SQL),
+    (telemetry.app_task_concurrency, telemetry.APP_TASK_CONCURRENCY_SQL),
+    (telemetry.stage_stragglers, telemetry.STAGE_STRAGGLERS_SQL),
+    (telemetry.host_failures_vs_expected, telemetry.HOST_FAILURES_VS_EXPECTED_SQL),
+    (history.ingest_volume_check, history.INGEST_VOLUME_CHECK_SQL),
     (eventlogs.task_event_source, eventlogs.TASK_EVENT_SOURCE_SQL),
     (eventlogs.app_run_source, eventlogs.APP_RUN_SOURCE_SQL),
     (eventlogs.eventlog_app_elapsed, eventlogs.EVENTLOG_APP_ELAPSED_SQL),

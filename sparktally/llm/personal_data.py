@@ -140,8 +140,8 @@ def revealing_words(docs: DataFrame, mentions: DataFrame) -> DataFrame | None:
     pairs = saved(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "pairs")
     if pairs.isEmpty():
         return None
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    words = words.join(pairs.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("with_word"))
+    # Counted before the join, which then sees each word once and not once for each text.
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("row_key").alias("with_entity"))
     total = F.lit(docs.count())
     known = F.log(total / F.col("with_entity"))

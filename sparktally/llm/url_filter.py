@@ -4,13 +4,15 @@ A rule is one of two kinds:
 
 - a site rule such as ``example.org/es/`` fits its host and all subdomains where
   the path starts with the rule's path; it allows or blocks, and the longest wins;
-- a phrase rule such as ``cheap-pills`` blocks an address that no site rule fits,
-  if the phrase stands between separators in its host or path.
+- a phrase rule such as ``online-casino`` blocks an address that no site rule fits, if
+  the phrase stands between separators in it, in capitals or not. Words that say what a
+  site is, but in a path only what a page is about, such as ``adult``, must stand in the
+  host.
 
 Every URL that a rule fits holds all complete tokens of the rule. The rule is
 therefore filed under the one of them that the fewest URLs hold, and its regular
 expression runs only on URLs with that token. Rules without a complete token run
-on every URL. The index is a hash table in a constant, so that the whole lookup is
+on every URL. Tokens are looked up without regard to case. The index is a hash table in a constant, so that the whole lookup is
 a projection: nothing is joined or shuffled.
 
 A null URL, or one without ``://``, has an empty host and path; no rule fits it
@@ -38,18 +40,20 @@ class Rule:
     text: str
     verdict: str = "block"
     site: bool = True
+    host_only: bool = False
 
     @property
     def pattern(self) -> str:
         quoted = re.sub(r"([^A-Za-z0-9])", r"\\\1", self.text)
         if self.site:
             return rf"^([^/]*\.)?{quoted}"
-        return rf"(^|[^A-Za-z0-9]){quoted}([^A-Za-z0-9]|$)"
+        before = "^([^/]*[^/A-Za-z0-9])?" if self.host_only else "(^|[^A-Za-z0-9])"
+        return rf"(?i){before}{quoted}([^A-Za-z0-9]|$)"
 
     @property
     def tokens(self) -> set[str]:
         """Tokens that stand whole in every address the rule fits."""
-        found = re.split(_SEPARATORS, self.text)
+        found = re.split(_SEPARATORS, self.text.lower())
         return set(found[:-1] if self.site else found) - {""}
 
 
@@ -61,21 +65,28 @@ SITE_RULES = (
     Rule("com/fr/", "allow"),
     Rule("com/de/"),
 )
-#: Phrases that mark an address as one of a kind of site. Words that clean sites use as
-#: well, such as "track", "bet" or "pharmacy", stand only in longer phrases.
+#: Phrases that mark an address as one of a kind of site wherever they stand.
 PHRASES = {
-    "link farms and fraud": "spam spam-farm link-farm link-exchange buy-links buy-backlinks backlinks payday-loan payday-loans quick-cash"
-    " get-rich free-money free-iphone make-money-fast work-from-home-jobs replica-watches",
-    "medicine shops": "cheap-pills pills diet-pills viagra cialis levitra kamagra tramadol xanax online-pharmacy cheap-meds buy-meds",
-    "gambling": "free-casino online-casino casino casinos bets betting sportsbet sportsbook sportsbooks bookmaker bookmakers bet365 gamble gambling"
-    " poker roulette blackjack baccarat jackpot jackpots slot-machine slot-machines online-slots sports-bet free-bet online-bet live-bet bet-online wager wagers wagering",
-    "adult sites": "porn porno pornos pornography xxx adult adults-only sex sexy sexcam sexcams sex-cam sex-cams sex-chat sexchat nude nudes erotic erotica"
-    " hentai milf milfs nsfw escort escorts camgirl camgirls cam-girls webcam-girls live-cams striptease onlyfans hardcore-sex",
-    "advertising and tracking": "ads adserver adservers ad-server adservice adservices ad-service adclick adclicks ad-click adtech adnetwork ad-network adsystem adsense"
-    " adwords doubleclick popads popunder popunders pop-under banner-ads clicktrack clicktracker clicktracking click-track click-tracker click-tracking"
-    " tracker trackers tracking tracking-pixel pixel-track web-beacon",
+    "link farms and fraud": "link-farm link-exchange buy-links buy-backlinks payday-loan payday-loans quick-cash get-rich-quick free-money"
+    " free-iphone make-money-fast replica-watches",
+    "medicine shops": "diet-pills viagra cialis levitra kamagra buy-tramadol buy-xanax cheap-meds buy-meds",
+    "gambling": "free-casino online-casino casino casinos sportsbet sportsbook sportsbooks bookmaker bookmakers bet365 slot-machines online-slots"
+    " sports-bet free-bet free-bets online-bet live-bet bet-online",
+    "adult sites": "porn porno pornos pornography xxx adults-only sexcam sexcams sex-cam sex-cams sex-chat sexchat hentai milf milfs nsfw camgirl"
+    " camgirls cam-girls webcam-girls live-cams striptease onlyfans hardcore-sex",
+    "advertising and tracking": "adserver adservers ad-server adservice adservices ad-service adclick adclicks ad-click adnetwork ad-network"
+    " adsystem doubleclick popads popunder popunders pop-under banner-ads clicktrack clicktracker clicktracking click-track click-tracker"
+    " click-tracking tracking-pixel pixel-track web-beacon",
 }
+#: Words that clean sites use in their paths as well; they count in the host alone. "track",
+#: "bet" and "pharmacy" are common even there.
+HOST_WORDS = (
+    "spam backlinks pills tramadol xanax online-pharmacy bets betting gamble gambling poker roulette blackjack baccarat jackpot jackpots"
+    " slot-machine wager wagers wagering adult sex sexy nude nudes erotic erotica escort escorts ads adtech adsense adwords tracker"
+    " trackers tracking"
+)
 PHRASE_RULES = tuple(Rule(phrase, site=False) for phrases in PHRASES.values() for phrase in phrases.split())
+PHRASE_RULES += tuple(Rule(word, site=False, host_only=True) for word in HOST_WORDS.split())
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -86,7 +97,7 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
 
 
 def _tokens(address: Column) -> Column:
-    return F.array_distinct(F.split(address, _SEPARATORS))
+    return F.array_distinct(F.split(F.lower(address), _SEPARATORS))
 
 
 def rule_index(addresses: DataFrame, rules: tuple[Rule, ...]) -> tuple[Column, Column]:

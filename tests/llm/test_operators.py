@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sparktally.llm import embedding_groups, mixing, near_duplicates, packing, personal_data, quality, secret_scan, token_store, toxicity, url_filter
@@ -139,6 +140,22 @@ def test_phrases_cover_each_kind_of_site(spark):
     assert {r.host for r in rows.collect() if r.verdict == "block"} == set(blocked)
 
 
+def test_ordinary_pages_with_ambiguous_words_are_spared(spark):
+    # Made-up addresses.
+    clean = ["a.net/order/tracking", "a.net/adult-education", "a.net/ford-escort-review", "a.net/gambling-help", "a.net/ads/old", "a.net/news/pills?x=casino"]
+    blocked = ["a.net/CASINO", "a.net/x/Online-Casino/1", "A.net/free-bets", "TRACKING.net/a", "my-Adult.site.net"]
+    pages = spark.createDataFrame([(i, f"http://{url}") for i, url in enumerate(clean + blocked)], "page_id long, url string")
+    rows = url_filter.filter_urls(pages, url_filter.SITE_RULES + url_filter.PHRASE_RULES)
+    assert {r.page_id for r in rows.collect() if r.verdict == "block"} == set(range(len(clean), len(clean + blocked)))
+    assert url_filter.filter_urls(pages.limit(0), url_filter.SITE_RULES).count() == 0
+
+
+def test_small_sources_meet_their_targets(spark):
+    rows = mixing.mixed_documents(spark, tables("sf0.01"))
+    sources = rows.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max("copies").alias("copies")).collect()
+    assert all(abs(r.taken - r.target) <= 0.01 * r.target and r.copies <= 3 for r in sources) and len(sources) > 10
+
+
 def test_personal_data_is_found_and_hidden(spark, docs, empty):
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
     assert spans[6] == [("email", 9, 18), ("phone", 22, 39)] and not any(v for k, v in spans.items() if k != 6)

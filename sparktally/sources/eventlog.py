@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.functions.tags import EXCEPTION_FAILURE, SUCCESS
-from sparktally.sources.tables import STRICT_JSON, single_json_value
+from sparktally.sources.tables import STRICT_JSON
 
 TASK_END = "SparkListenerTaskEnd"
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
 ENV_UPDATE = "SparkListenerEnvironmentUpdate"
 
-CORRUPT = "_corrupt_record"
-
 _S, _L, _I = T.StringType(), T.LongType(), T.IntegerType()
 
 
@@ -58,7 +56,6 @@ TASK_END_SCHEMA = _struct(
             ("Output Metrics", _struct(("Bytes Written", _L), ("Records Written", _L))),
         ),
     ),
-    (CORRUPT, _S),
 )
 
 # Fields of the application start, end and environment events.
@@ -66,11 +63,10 @@ APP_SCHEMA = _struct(
     ("Event", _S),
     ("Timestamp", _L),
     ("Spark Properties", T.MapType(_S, _S)),
-    (CORRUPT, _S),
 )
 
 # Enough of every line to tell whether it is one JSON object.
-ANY_EVENT_SCHEMA = _struct(("Event", _S), (CORRUPT, _S))
+ANY_EVENT_SCHEMA = _struct(("Event", _S))
 
 TASK_EVENT_COLUMNS = [
     "app_id",
@@ -104,33 +100,25 @@ def app_id_from_path(path: Column | str) -> Column:
 
 
 def _parse(line: Column, schema: T.StructType) -> Column:
-    return F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
-
+    """The fields of ``line`` if it is one JSON object and nothing else, or null.
 
-def _is_object(line: Column, parsed: Column) -> Column:
-    """True when the line is one JSON object and nothing else.
-
-    A field of an unexpected type also counts as corrupt for the parser. Such a
-    line is read once more without a schema: if it is valid, it stays and only
-    that field is null."""
-    return (
-        parsed.isNotNull()
-        & (parsed[CORRUPT].isNull() | F.try_parse_json(line).isNotNull())
-        & F.btrim(line, F.lit(" \t\r\n")).endswith("}")
-        & single_json_value(line)
-    )
+    The line is parsed as the first element of an array of two. Anything that is cut
+    short, or follows the object, then breaks the array or changes its length. A field of
+    an unexpected type is null and leaves the others as they are.
+    """
+    pair = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(pair) == 2, pair[0])
 
 
 def _parsed_lines(lines: DataFrame, line_column: str, schema: T.StructType, *keep: Column) -> DataFrame:
-    """``keep`` columns plus ``_line`` and its parse ``ev``, computed once per line.
+    """``keep`` columns plus ``ev``, the parse of the line, computed once per line.
 
     The parse is produced by a generator over a one-element array: filters on
     ``ev`` then stay above it, where a plain projection would let the
     optimizer copy the whole parse into the pushed-down filter and parse
     every line twice.
     """
-    line = F.col(line_column)
-    row = F.struct(*keep, line.alias("_line"), _parse(line, schema).alias("ev"))
+    row = F.struct(*keep, _parse(F.col(line_column), schema).alias("ev"))
     return lines.select(F.inline(F.array(row)))
 
 
@@ -142,9 +130,7 @@ def with_app_id(lines: DataFrame, path_column: str = "file_path") -> DataFrame:
 def bad_lines(lines: DataFrame, path_column: str = "file_path", line_column: str = "line") -> DataFrame:
     """Input rows whose line is not exactly one JSON object, with their ``app_id``."""
     parsed = _parsed_lines(lines, line_column, ANY_EVENT_SCHEMA, *[F.col(c) for c in lines.columns])
-    line = F.col(line_column)
-    ok = F.coalesce(_is_object(line, F.col("ev")), F.lit(False))
-    return parsed.where(line.isNull() | ~ok).select(app_id_from_path(path_column).alias("app_id"), *lines.columns)
+    return parsed.where(F.col("ev").isNull()).select(app_id_from_path(path_column).alias("app_id"), *lines.columns)
 
 
 
@@ -204,7 +190,7 @@ def task_end_events(
         TASK_END_SCHEMA,
         app_id_from_path(path_column).alias("app_id"),
         *[F.col(c) for c in extra_columns],
-    ).where(_is_object(F.col("_line"), F.col("ev")) & (F.col("ev.Event") == TASK_END))
+    ).where(F.col("ev.Event") == TASK_END)
 
     r = F.col("ev")["Task End Reason"]
     reason = r["Reason"]
@@ -286,7 +272,7 @@ def app_run_source(
     host = F.when(event == ENV_UPDATE, F.col("ev")["Spark Properties"]["spark.driver.host"])
     return (
         _parsed_lines(lines, line_column, APP_SCHEMA, app_id_from_path(path_column).alias("app_id"))
-        .where(_is_object(F.col("_line"), F.col("ev")))
+        .where(F.col("ev").isNotNull())
         .groupBy("app_id")
         .agg(
             # A set of the (usually one) hosts keeps the fold hash-based; text

@@ -33,8 +33,6 @@ from sparktally.sources.tables import path_source, read_table
 Hook = Callable[[SparkSession], None]
 Source = Callable[[SparkSession], DataFrame]
 
-log = logging.getLogger(__name__)
-
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
@@ -80,9 +78,52 @@ class RunReport:
         return spark.createDataFrame([self.as_row()], REPORT_SCHEMA)
 
 
+def job_log(job: str) -> logging.Logger:
+    """The logger of one ingestion job."""
+    return logging.getLogger(__name__).getChild(job)
+
+
 def logging_hook(message: str) -> Hook:
     """A hook that logs one line: ``message`` and the application's name."""
-    return lambda spark: log.info("%s: %s", spark.conf.get("spark.app.name", ""), message)
+    return lambda spark: logging.getLogger(__name__).info("%s: %s", spark.conf.get("spark.app.name", ""), message)
+
+
+def default_hooks(job: str) -> dict[str, list[Hook]]:
+    """Hooks that log one line when a run starts, succeeds or fails, by argument of :func:`run_ingestion`."""
+    say = lambda event: [lambda _spark: job_log(job).info("on %s listener", event)]
+    return {f"on_{event}": say(event) for event in ("start", "success", "error")}
+
+
+class RunLog(logging.Handler):
+    """Collects what a job's runs log, to keep it as a table.
+
+    Use it as a context manager, once for each run; lines are numbered within it.
+    """
+
+    def __init__(self, job: str):
+        super().__init__(logging.INFO)
+        self.logger = job_log(job)
+        self.runs: list[list[tuple]] = []
+
+    def __enter__(self) -> RunLog:
+        self.runs.append([])
+        self.level_before = self.logger.level
+        self.logger.setLevel(logging.INFO)
+        self.logger.addHandler(self)
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.logger.removeHandler(self)
+        self.logger.setLevel(self.level_before)
+
+    def emit(self, record: logging.LogRecord) -> None:
+        lines = self.runs[-1]
+        lines.append((len(self.runs), len(lines) + 1, record.levelname, record.getMessage(), getattr(record, "records", None)))
+
+    def to_df(self, spark: SparkSession) -> DataFrame:
+        """``run, line, level, message, records``; the record count stands beside a success."""
+        lines = [line for run in self.runs for line in run]
+        return spark.createDataFrame(lines, "run int, line int, level string, message string, records bigint")
 
 
 def _error_text(err: BaseException) -> str:
@@ -115,9 +156,12 @@ def run_ingestion(
     ``raise_on_error`` is false. Errors of error hooks, and of ``report_to``
     after a failed run, are logged and never hide the first one.
 
-    A count that has not arrived ``count_timeout_s`` seconds after the write
-    finished is reported as null; the run still succeeds.
+    A finished write always reports its records: should the count not arrive within
+    ``count_timeout_s`` seconds, the source's rows are counted again.
+
+    The run logs to the logger ``sparktally.plans.ingest.<job>``.
     """
+    log = job_log(job)
     started_at = time.time()
     t0 = time.monotonic()
     records: int | None = None
@@ -130,31 +174,32 @@ def run_ingestion(
         try:
             records = observed_records(obs, count_timeout_s)
         except TimeoutError as late:
-            log.warning("%s: written, but not counted: %s", job, late)
+            log.warning("written, but not counted (%s); counting the source again", late)
+            records = table.count()
         for hook in on_success:
             hook(spark)
     except Exception as first:
         for hook in on_error:
             try:
                 hook(spark)
-            except Exception:
+            except Exception as later:
                 # Later error hooks still run and the first error wins.
-                log.exception("%s: an error hook failed", job)
+                log.exception("an error hook failed: %s", later)
         report = RunReport(
             job, FAILED, records, int((time.monotonic() - t0) * 1000), _error_text(first), started_at
         )
-        log.error("%s: failed after %d ms: %s", job, report.elapsed_ms, report.error)
+        log.error("Spark processing failed after %d ms due to %s", report.elapsed_ms, report.error)
         if report_to is not None:
             try:
                 report_to(report)
             except Exception:
-                log.exception("%s: the failed run could not be reported", job)
+                log.exception("the failed run could not be reported")
         if raise_on_error:
             first.report = report
             raise
         return report
     report = RunReport(job, SUCCEEDED, records, int((time.monotonic() - t0) * 1000), None, started_at)
-    log.info("%s: %s records in %d ms", job, report.records, report.elapsed_ms)
+    log.info("Spark processing %d records succeeded after %d ms", records, report.elapsed_ms, extra={"records": records})
     if report_to is not None:
         report_to(report)
     return report

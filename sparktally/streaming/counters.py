@@ -66,14 +66,15 @@ def _start_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
-def _start(
+def start_stream(
     spark: SparkSession,
     writer,
     available_now: bool,
     interval: str | None,
     partitions: int | None,
     state_store: str | None = None,
-):
+) -> StreamingQuery:
+    """Start ``writer`` with its trigger, number of state partitions and state store."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval or "1 minute"
     )
@@ -191,7 +192,7 @@ def start_counter_stream(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_versioned_writer(output_path))
     )
-    return _start(spark, writer, available_now, interval, state_partitions, state_store)
+    return start_stream(spark, writer, available_now, interval, state_partitions, state_store)
 
 
 def running_task_counters(
@@ -246,7 +247,7 @@ def running_app_elapsed(
         .option("checkpointLocation", checkpoint_path)
         .option("path", output_path)
     )
-    return _start(spark, writer, available_now, interval, state_partitions)
+    return start_stream(spark, writer, available_now, interval, state_partitions)
 
 
 def running_eventlog_counters(

@@ -1,6 +1,7 @@
 """Counted ingestion: counts, round trips, hook order and failure reports."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,9 +11,11 @@ from sparktally.operators.counting import count_records, observed_records
 from sparktally.operators.sinks import path_sink
 from sparktally.plans.ingest import (
     FAILED,
+    RunLog,
     SUCCEEDED,
     HISTORY_SCHEMA,
     append_run_report,
+    default_hooks,
     ingest_tables,
     parquet_ingestion,
     logging_hook,
@@ -183,7 +186,8 @@ def test_the_first_error_itself_is_raised(spark, scratch, caplog):
     with pytest.raises(AnalysisException) as raised:
         parquet_ingestion(spark, "gone", f"{scratch}/nothing-here", f"{scratch}/out", report_to=broken_report)
     assert raised.value.report.status == FAILED
-    assert "could not be reported" in caplog.text and "gone: failed after" in caplog.text
+    assert "could not be reported" in caplog.text
+    assert [r.name for r in caplog.records if "processing failed after" in r.message] == ["sparktally.plans.ingest.gone"]
 
 
 def test_runs_log_their_outcome(spark, scratch, caplog):
@@ -193,11 +197,31 @@ def test_runs_log_their_outcome(spark, scratch, caplog):
     with caplog.at_level("INFO"):
         run_ingestion(spark, "fine", lambda s: s.range(7), path_sink(f"{scratch}/fine"), on_start=[logging_hook("started")])
         run_ingestion(spark, "bad", lambda s: s.range(7), path_sink(f"{scratch}/fine"), on_error=[broken_hook], raise_on_error=False)
-    assert "fine: 7 records in" in caplog.text and ": started" in caplog.text
-    assert "bad: an error hook failed" in caplog.text and "hook broke" in caplog.text
-
-
-def test_a_late_count_does_not_fail_a_finished_write(spark, scratch):
-    # This sink writes other rows than it is given, so their count never arrives.
-    report = run_ingestion(spark, "late", lambda s: s.range(7), lambda df: spark.range(2).write.parquet(f"{scratch}/late"), count_timeout_s=0.5)
-    assert report.status == "succeeded" and report.records is None
+    logged = {(r.name.rsplit(".", 1)[-1], r.levelname, r.message.split(" after ")[0]) for r in caplog.records}
+    assert ("fine", "INFO", "Spark processing 7 records succeeded") in logged and ": started" in caplog.text
+    assert ("bad", "ERROR", "an error hook failed: hook broke") in logged and ("bad", "ERROR", "Spark processing failed") in logged
+
+
+def test_a_finished_write_always_reports_its_records(spark, scratch):
+    # This sink writes an equal table instead of the one it is given, so no count arrives.
+    report = run_ingestion(spark, "late", lambda s: s.range(7), lambda df: spark.range(7).write.parquet(f"{scratch}/late"), count_timeout_s=0.5)
+    assert report.status == "succeeded" and report.records == 7
+
+
+def test_the_log_of_runs_as_a_table(spark, scratch):
+    def notify(session):
+        raise ValueError("notify failed")
+
+    hooks, log = default_hooks("daily"), RunLog("daily")
+    with log:
+        run_ingestion(spark, "daily", spark.range(7), path_sink(f"{scratch}/out"), **hooks)
+    with pytest.raises(AnalysisException), log:
+        run_ingestion(spark, "daily", spark.range(7), path_sink(f"{scratch}/out"), **{**hooks, "on_error": [*hooks["on_error"], notify]})
+    rows = [tuple(r) for r in log.to_df(spark).orderBy("run", "line").collect()]
+    assert [(r[:3], r[4]) for r in rows] == [
+        ((1, 1, "INFO"), None), ((1, 2, "INFO"), None), ((1, 3, "INFO"), 7),
+        ((2, 1, "INFO"), None), ((2, 2, "INFO"), None), ((2, 3, "ERROR"), None), ((2, 4, "ERROR"), None),
+    ]
+    assert [r[3] for r in rows[:2] + rows[3:5]] == ["on start listener", "on success listener", "on start listener", "on error listener"]
+    assert re.fullmatch(r"Spark processing 7 records succeeded after \d+ ms", rows[2][3]) and "notify failed" in rows[5][3]
+    assert re.match(r"Spark processing failed after \d+ ms due to .*PATH_ALREADY_EXISTS", rows[6][3])

@@ -11,14 +11,25 @@ from sparktally.plans.workspace import new_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Rows that Spark and a Python worker hand each other at a time. Whole texts are long, and
+#: each batch stands in memory several times.
+BATCH_ROWS = 1000
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared working folder and read back.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs only its running tasks.
     """
-    path = new_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_BATCH_KEY)
+    conf.set(_BATCH_KEY, str(BATCH_ROWS if int(before) <= 0 else min(BATCH_ROWS, int(before))))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_BATCH_KEY, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 #: Words a worker remembers before it starts afresh.
 CACHED_WORDS = 400_000
 #: Bytes of text handled at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:

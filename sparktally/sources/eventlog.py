@@ -99,27 +99,21 @@ def app_id_from_path(path: Column | str) -> Column:
     return F.when(p.rlike(rolled), F.regexp_extract(p, rolled, 1)).otherwise(F.regexp_extract(p, single, 1))
 
 
-def _parse(line: Column, schema: T.StructType) -> Column:
-    """The fields of ``line`` if it is one JSON object and nothing else, or null.
+def _parsed_lines(lines: DataFrame, line_column: str, schema: T.StructType, *keep: Column) -> DataFrame:
+    """``keep`` columns plus ``ev``: the line's fields if it is one JSON object and nothing else, or null.
 
     The line is parsed as the first element of an array of two. Anything that is cut
     short, or follows the object, then breaks the array or changes its length. A field of
     an unexpected type is null and leaves the others as they are.
-    """
-    pair = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.size(pair) == 2, pair[0])
-
-
-def _parsed_lines(lines: DataFrame, line_column: str, schema: T.StructType, *keep: Column) -> DataFrame:
-    """``keep`` columns plus ``ev``, the parse of the line, computed once per line.
 
     The parse is produced by a generator over a one-element array: filters on
     ``ev`` then stay above it, where a plain projection would let the
     optimizer copy the whole parse into the pushed-down filter and parse
     every line twice.
     """
-    row = F.struct(*keep, _parse(F.col(line_column), schema).alias("ev"))
-    return lines.select(F.inline(F.array(row)))
+    pair = F.from_json(F.concat(F.lit("["), F.col(line_column), F.lit(",{}]")), T.ArrayType(schema), STRICT_JSON)
+    parsed = lines.select(F.inline(F.array(F.struct(*keep, pair.alias("_pair")))))
+    return parsed.withColumn("ev", F.when(F.size("_pair") == 2, F.col("_pair")[0])).drop("_pair")
 
 
 def with_app_id(lines: DataFrame, path_column: str = "file_path") -> DataFrame:

@@ -153,12 +153,18 @@ def similar_groups(embeddings: DataFrame, similarity: float = 0.98) -> DataFrame
     classes = saved(classes, "classes")
     placed = saved(_placed(classes, fit_cells(classes), similarity), "cells")
 
-    # A cell of n blocks is compared in n * n products.
-    blocks = placed.groupBy("space", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = placed.join(blocks, ["space", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    homes = dealt.where("home").withColumn("other", others).withColumnsRenamed({"block": "i", "other": "j"}).withColumn("asks", F.lit(True))
-    present = dealt.withColumn("other", others).withColumnsRenamed({"block": "j", "other": "i"}).withColumn("asks", F.lit(False))
+    # A cell's home vectors and all vectors in it are dealt into blocks of their own, as guests
+    # can far outnumber those at home; each home block meets each block of the cell.
+    sizes = {"home_blocks": F.count_if("home"), "blocks": F.count("*")}
+    blocks = placed.groupBy("space", "cell").agg(*[F.ceil(n / BLOCK).cast("int").alias(name) for name, n in sizes.items()])
+    dealt = placed.join(blocks.where("home_blocks > 0"), ["space", "cell"])
+
+    def deal(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), own_blocks).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)))
+
+    homes = deal(dealt.where("home"), "i", "home_blocks", "j", "blocks").withColumn("asks", F.lit(True))
+    present = deal(dealt, "j", "blocks", "i", "home_blocks").withColumn("asks", F.lit(False))
 
     def compare(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()

@@ -14,7 +14,9 @@ from sparktally.functions.tags import SUCCESS
 from sparktally.operators.events import EVENT_KEY
 
 #: Tasks in a slice of an application's time, on average.
-SLICE_TASKS = 500_000
+SLICE_TASKS = 100_000
+#: Events that one Spark task sorts, on average.
+PARTITION_EVENTS = 250_000
 
 
 def microseconds(start: Column, end: Column) -> Column:
@@ -31,8 +33,10 @@ def task_concurrency(task_events: DataFrame) -> DataFrame:
     A task runs from its launch up to, not including, its finish. Tasks that take no time
     are left out. ``avg_tasks`` is over the time in which at least one task ran.
     """
+    # Narrow rows shrink so much in a shuffle that partitions sized by bytes would hold millions.
+    partitions = 8 + task_events.count() // PARTITION_EVENTS
     valid = task_events.where(F.col("reason").isNotNull() & (F.col("finish_time") > F.col("launch_time")))
-    tasks = valid.select(*EVENT_KEY, "launch_time", "finish_time").distinct()
+    tasks = valid.select(*EVENT_KEY, "launch_time", "finish_time").repartition(partitions, *EVENT_KEY).distinct()
     took = microseconds(F.col("launch_time"), F.col("finish_time"))
     apps = tasks.groupBy("app_id").agg(
         F.min("launch_time").alias("begin"), F.max("finish_time").alias("last"), F.count("*").alias("n"), F.sum(took).alias("task_us")
@@ -40,19 +44,20 @@ def task_concurrency(task_events: DataFrame) -> DataFrame:
     apps = apps.withColumn("width", F.ceil((microseconds(F.col("begin"), F.col("last")) + 1) / F.ceil(F.col("n") / SLICE_TASKS)))
 
     ends = F.array(F.struct(F.col("launch_time").alias("at"), F.lit(1).alias("step")), F.struct(F.col("finish_time").alias("at"), F.lit(-1).alias("step")))
-    points = tasks.select("app_id", F.inline(ends)).join(apps.select("app_id", "begin", "width"), "app_id")
-    points = points.withColumn("slice", F.floor(microseconds(F.col("begin"), F.col("at")) / F.col("width")))
-    instants = points.groupBy("app_id", "slice", "at").agg(F.sum("step").alias("step"))
+    points = tasks.join(apps.select("app_id", "begin", "width"), "app_id").select("app_id", "begin", "width", F.inline(ends))
+    number = F.floor(microseconds(F.col("begin"), F.col("at")) / F.col("width"))
+    points = points.select("app_id", number.alias("slice"), "at", "step").repartition(partitions, "app_id", "slice")
 
-    slices = instants.groupBy("app_id", "slice").agg(F.sum("step").alias("total"), F.min("at").alias("from"))
+    slices = points.groupBy("app_id", "slice").agg(F.sum("step").alias("total"), F.min("at").alias("from"))
     in_app = Window.partitionBy("app_id").orderBy("slice")
     before = F.coalesce(F.sum("total").over(in_app.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     slices = slices.select("app_id", "slice", before.alias("before"), F.lead("from").over(in_app).alias("next_slice"))
 
+    # Steps at one instant share its level, and no time passes between them.
     in_slice = Window.partitionBy("app_id", "slice").orderBy("at")
     running = F.col("before") + F.sum("step").over(in_slice)
     until = F.coalesce(F.lead("at").over(in_slice), F.col("next_slice"))
-    levels = instants.join(slices, ["app_id", "slice"]).select("app_id", "at", running.alias("running"), until.alias("until"))
+    levels = points.join(slices, ["app_id", "slice"]).select("app_id", "at", running.alias("running"), until.alias("until"))
     busy = F.sum(F.when(F.col("running") > 0, microseconds(F.col("at"), F.col("until")))).alias("busy_us")
     peak = F.min(F.struct((-F.col("running")).alias("level"), "at")).alias("peak")
     return (

@@ -1,6 +1,7 @@
 """Task reports on made-up events with expected rows, in one slice and in many."""
 
 import datetime
+import re
 
 import pytest
 
@@ -29,6 +30,16 @@ def test_touching_tasks_do_not_overlap(spark, monkeypatch, slice_tasks):
     assert sorted(map(tuple, got)) == [("a", 2, _at(5), 4990, 5000 / 4990), ("c", 1, _at(1), 2, 1.0)]
 
 
+def test_more_events_are_sorted_in_more_partitions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tasks, "PARTITION_EVENTS", 10)
+    for events in 20, 500:
+        rows = [_event(i, 10 * i, 10 * i + 15) for i in range(events)]
+        report = tasks.task_concurrency(spark.createDataFrame(rows, EVENTS))
+        assert [tuple(row) for row in report.collect()] == [("a", 2, _at(10), 10 * events + 5, 15 * events / (10 * events + 5))]
+        report.explain()
+        assert re.search(rf"hashpartitioning\(app_id#\d+, slice#\d+L?, {8 + events // 10}\)", capsys.readouterr().out)
+
+
 def test_stragglers_with_ties_and_missing_bytes(spark):
     rows = [_event(i, 0, ms, read=r) for i, ms, r in [(1, 4, None), (2, 9, 7), (3, 9, 5), (4, 0, 5), (4, 0, 5), (5, 2, 1)]]
     rows += [_event(6, 0, 99, reason="TaskKilled"), _event(1, 0, 0, stage=2, host=None), _event(2, 0, 0, stage=2)]

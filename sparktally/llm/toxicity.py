@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,20 +73,37 @@ def telling_words(words: DataFrame, least_docs: int = 3) -> list[str]:
     return [row["word"] for row in rows.orderBy(F.desc("clear"), "word").collect()]
 
 
-def fit(held: np.ndarray, grades: np.ndarray, steps: int = 1000, rate: float = 0.5, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds for rows of 0 and 1 and their grades, by gradient descent.
+def fit(held: np.ndarray, grades: np.ndarray, steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`fit_words` for a table of 0 and 1 with a row for each text and a column for each word."""
+    return fit_words(*np.nonzero(held), held.shape[1], grades, steps)
 
-    Each threshold gives a yes-or-no question, whether the grade is above it, and
-    the weights answer all of them together. Equal rows are counted, not repeated.
+
+def fit_words(
+    row: np.ndarray, word: np.ndarray, words: int, grades: np.ndarray, steps: int = 1000, rate: float = 0.5, decay: float = 1e-5
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``words`` words and ascending thresholds for texts and their grades, by gradient descent.
+
+    Text ``row[i]`` holds word ``word[i]``, so that memory follows the words held and not
+    their number times that of the texts. Each threshold gives a yes-or-no question, whether
+    the grade is above it, and the weights answer all of them together. Equal texts are
+    counted, not repeated.
     """
-    rows, counts = np.unique(np.column_stack([held, grades]).astype(np.uint8), axis=0, return_counts=True)
-    row, word = np.nonzero(rows[:, :-1])
-    grades, share = rows[:, -1], counts / counts.sum()
-    weights, thresholds = np.zeros(rows.shape[1] - 1), np.arange(1.0, GRADES + 1)
+    # One bit for each word, then the grade.
+    texts = np.zeros((len(grades), -(-words // 8) + 1), np.uint8)
+    np.bitwise_or.at(texts, (row, word >> 3), (128 >> (word & 7)).astype(np.uint8))
+    texts[:, -1] = grades
+    _, first, counts = np.unique(texts.view(f"V{texts.shape[1]}").ravel(), return_index=True, return_counts=True)
+    place = np.full(len(grades), -1)
+    place[first] = np.arange(len(first))
+    row, word = place[row], word[place[row] >= 0]
+    row = row[row >= 0]
+    order = np.lexsort((word, row))
+    row, word, grades, share = row[order], word[order], grades[first], counts / counts.sum()
+    weights, thresholds = np.zeros(words), np.arange(1.0, GRADES + 1)
     above = grades[:, None] > np.arange(GRADES)
     speed_w, speed_t = np.zeros_like(weights), np.zeros_like(thresholds)
     for _ in range(steps):
-        scores = np.bincount(row, weights[word], len(rows))
+        scores = np.bincount(row, weights[word], len(grades))
         off = (1 / (1 + np.exp(thresholds - scores[:, None])) - above) * share[:, None]
         speed_w = 0.9 * speed_w - rate * (np.bincount(word, off.sum(1)[row], len(weights)) + decay * weights)
         speed_t = 0.9 * speed_t + rate * off.sum(0)
@@ -104,17 +123,17 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> Seve
     if not telling:
         return Severity({}, np.full(GRADES, np.inf))
     held = F.array_intersect(distinct, F.split(F.lit(" ".join(telling)), " "))
-    rows = chosen.select("doc_id", "toxic", held.alias("held")).orderBy("doc_id").toArrow().to_pylist()
-    column = {word: i for i, word in enumerate(telling)}
-    table = np.zeros((len(rows), len(telling)), np.uint8)
-    for i, row in enumerate(rows):
-        table[i, [column[w] for w in row["held"]]] = 1
-    toxic = np.array([row["toxic"] for row in rows]) == 1
-    towards = np.where(table[toxic].mean(0) > table[~toxic].mean(0), 1, 0)
-    strength = table @ towards
+    rows = chosen.select("doc_id", "toxic", held.alias("held")).orderBy("doc_id").toArrow()
+    lists, toxic = rows["held"].combine_chunks(), rows["toxic"].to_numpy() == 1
+    row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    word = pc.index_in(lists.flatten(), value_set=pa.array(telling, lists.type.value_type)).to_numpy()
+    del rows, lists
+    of_toxic = toxic[row]
+    shares = [np.bincount(word[of], minlength=len(telling)) / n for of, n in ((of_toxic, toxic.sum()), (~of_toxic, (~toxic).sum()))]
+    strength = np.bincount(row[(shares[0] > shares[1])[word]], minlength=len(toxic))
     bounds = np.quantile(strength[toxic], np.arange(1, GRADES) / GRADES)
     grades = np.where(toxic, 1 + np.searchsorted(bounds, strength, side="left"), 0)
-    weights, thresholds = fit(table, grades)
+    weights, thresholds = fit_words(row, word, len(telling), grades)
     return Severity(dict(zip(telling, weights.tolist())), thresholds)
 
 

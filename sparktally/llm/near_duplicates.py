@@ -7,7 +7,8 @@ keys from ``2 * m`` bands: the square root of what separate keys would cost.
 
 1. Documents with equal sets are one class, which its smallest ``doc_id`` stands for.
 2. Classes that share a band on both sides get their keys. Each one is compared with
-   the smallest class under the same key, on the full sets.
+   the smallest class under the same key, on the full sets. Those that this leaves
+   outside the largest group under a key are then compared with one more class in it.
 3. Where a key still holds classes that these links leave apart, those are compared
    with each other as well, if their rarest windows allow it. No pair that shares a
    key and could join two groups is left out. Large groups of copies, joined in step
@@ -43,6 +44,8 @@ SHINGLE = 5
 BAND = 4
 #: Chance that a pair at the least similarity shares no key.
 MISSED = 5e-4
+#: Times that classes are compared with the largest group under their keys.
+ROUNDS = 2
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_ROWS = 500
 
@@ -116,17 +119,16 @@ def sketches(docs: DataFrame, bands: int) -> DataFrame:
 def _keys(classes: DataFrame, bands: int) -> DataFrame:
     """(key, node) for classes that share a band on both sides.
 
-    Bands of one side that the same classes share would give the same keys again and
-    again, so they count as one band. Copies in pairs are left with a single key.
+    A band goes by the smallest class that has it, and bands of one side with the same
+    smallest class count as one. Near copies of one text mostly have the same few, so
+    each gets a few keys, not one for every two of its bands. Classes that share a band
+    on both sides still share a key. Copies in pairs are left with a single one.
     """
     numbered = classes.select("node", F.posexplode("bands").alias("i", "band"))
     # Most bands belong to one class alone; they go before anything else is worked out.
-    several = numbered.groupBy("i", "band").count().where("count > 1").drop("count")
+    several = numbered.groupBy("i", "band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").drop("last")
     numbered = saved(numbered.join(several, ["i", "band"]), "bands")
-    who = F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")
-    shared = numbered.groupBy("i", "band").agg(*who).where("x <> y")
-    numbered = numbered.join(shared.select("i", "band", F.xxhash64("x", "y", "n", "all").alias("sharers")), ["i", "band"])
-    left, right = F.when(F.col("i") < bands, F.col("sharers")), F.when(F.col("i") >= bands, F.col("sharers"))
+    left, right = F.when(F.col("i") < bands, F.col("first")), F.when(F.col("i") >= bands, F.col("first"))
     sides = numbered.groupBy("node").agg(F.collect_set(left).alias("left"), F.collect_set(right).alias("right"))
     pairs = sides.select("node", F.explode("left").alias("l"), "right").select("node", "l", F.explode("right").alias("r"))
     return pairs.select(F.xxhash64("l", "r").alias("key"), "node")
@@ -168,6 +170,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(similar, "a long, b long")
 
 
+def _with_largest_group(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a class outside the largest group under its key and one in that group, from ``placed`` (key, node, group).
+
+    Of groups of one size, that with the smallest name counts as the largest. So where
+    each class is a group of its own, all meet the smallest one.
+    """
+    # Each key picks its own class of the group, so that a class with several keys meets several.
+    one = F.min_by("node", F.xxhash64("key", "node")).alias("one")
+    largest = placed.groupBy("key", "group").agg(F.count("*").alias("n"), one).groupBy("key")
+    largest = largest.agg(F.max_by(F.struct("group", "one"), F.struct("n", F.bitwise_not("group"))).alias("l"), F.count("*").alias("groups")).where("groups > 1")
+    pairs = placed.join(largest.select("key", F.col("l.group").alias("largest"), F.col("l.one").alias("one")), "key").where("group <> largest")
+    return pairs.select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
+
+
 def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of ``members`` (node, group) in different groups that can be similar enough.
 
@@ -222,16 +238,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     keys = saved(_keys(classes, bands), "keys")
     sizes = classes.select("node", F.col("n_shingles").alias("n"))
 
-    centres = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").drop("last")
-    pairs = saved(keys.join(centres, "key").select("a", F.col("node").alias("b")).where("a <> b").distinct(), "pairs")
-    tried = saved(_of_like_size(pairs, sizes, percent), "pairs")
-    members = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "members")
+    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key")
+    placed = saved(keys.join(shared, "key").withColumn("group", F.col("node")), "placed")
+    members = saved(placed.select("node").distinct(), "members")
     sets = saved(_full_sets(docs, classes.select("node", "doc_id", "set_id").join(members, "node")), "shingles")
-    links = saved(_confirmed(tried, sets, percent), "links")
-
-    groups = connected_components(links)
-    placed = keys.join(groups, "node", "left")
-    placed = placed.select("key", "node", F.coalesce("component", "node").alias("group"))
+    tried = links = None
+    for _ in range(ROUNDS):
+        pairs = _of_like_size(_with_largest_group(placed), sizes, percent)
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        near = saved(_confirmed(pairs, sets, percent), "links")
+        tried, links = (pairs, near) if tried is None else (tried.unionByName(pairs), links.unionByName(near))
+        placed = placed.drop("group").join(connected_components(links), "node", "left")
+        placed = saved(placed.select("key", "node", F.coalesce("component", "node").alias("group")), "placed")
     split = placed.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y").select("key")
     members = placed.join(split, "key").select("node", "group").distinct()
     apart = _apart(members, sets, percent).join(tried, ["a", "b"], "left_anti")

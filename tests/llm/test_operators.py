@@ -88,6 +88,29 @@ def test_each_text_of_a_repeated_id_finds_its_near_copies(spark):
     assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (9, 9), (None, None)}
 
 
+def test_near_copies_of_one_text_have_few_keys(spark):
+    # Made-up copies, each with a few words of its own.
+    rng = np.random.default_rng(4)
+    rows = []
+    for doc_id in range(400):
+        words = [f"w{i}" for i in range(300)]
+        for place in rng.integers(0, 300, 6):
+            words[place] = f"x{rng.integers(0, 20)}"
+        rows.append((doc_id, " ".join(words)))
+    bands = near_duplicates.bands_a_side(0.8)
+    found = near_duplicates.sketches(spark.createDataFrame(rows, "doc_id long, text string"), bands).withColumnRenamed("doc_id", "node")
+    of = {r.node: np.array(r.bands) for r in found.collect()}
+    keys = {}
+    for r in near_duplicates._keys(found, bands).collect():
+        keys.setdefault(r.node, set()).add(r.key)
+    for a in range(0, 400, 7):
+        for b in range(a):
+            same = of[a] == of[b]
+            assert not (same[:bands].any() and same[bands:].any()) or keys[a] & keys[b]
+    # Every two bands of a copy would give it bands * bands keys.
+    assert sum(map(len, keys.values())) < bands * bands * len(rows) / 4
+
+
 def test_no_text_of_a_repeated_id_is_lost(spark):
     texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abc"]
     rows = [(1, texts[0], "x"), (1, texts[1], "z"), (1, texts[1], "y"), (2, texts[0] + " end", "x"), (3, texts[2], "x")]
